@@ -45,13 +45,18 @@ def any_first_bin_missing(histograms: Mapping[str, Sequence[str]]) -> Column:
     return out
 
 
-def argmax(bins: Sequence[str], zero_when: Column | None = None) -> Column:
-    """1-based bin holding the largest value, lowest on ties, null bins skipped.
+def argmax(bins: Sequence[str], zero_when: Column | None = None,
+           numbers: Sequence[int] | None = None) -> Column:
+    """Bin number holding the largest value, lowest on ties, null bins skipped.
 
-    All-zero bins give 1.  Where ``zero_when`` holds the result is 0.
+    Bins are numbered 1, 2, ... in order unless ``numbers`` gives their
+    numbers.  All-zero bins give the first.  Where ``zero_when`` holds the
+    result is 0.
     """
     arr = pack(bins)
     peak = F.array_position(arr, F.array_max(arr)).cast("int")
+    if numbers is not None and list(numbers) != list(range(1, len(bins) + 1)):
+        peak = F.element_at(F.array(*[F.lit(int(n)) for n in numbers]), peak)
     if zero_when is not None:
         peak = F.when(zero_when, F.lit(0)).otherwise(peak)
     return peak

@@ -192,7 +192,7 @@ def histogram_argmax_long(rows: DataFrame, catalog: FeatureCatalog,
                           keep: Sequence[str] = ("record_id",)) -> DataFrame:
     """One row per kept key and histogram with its peak bin (0 when any first bin is null)."""
     zero = H.any_first_bin_missing(catalog.histograms)
-    entries = [F.struct(F.lit(h).alias("histogram"), H.argmax(cols, zero).alias("argmax"))
+    entries = [F.struct(F.lit(h).alias("histogram"), H.argmax(cols, zero, catalog.bin_numbers.get(h)).alias("argmax"))
                for h, cols in catalog.histograms.items()]
     return (rows.select(*keep, F.explode(F.array(*entries)).alias("_h"))
             .select(*keep, "_h.histogram", "_h.argmax"))

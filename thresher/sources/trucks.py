@@ -25,6 +25,7 @@ class FeatureCatalog:
     features: tuple[str, ...]
     counters: tuple[str, ...]
     histograms: dict[str, tuple[str, ...]] = field(hash=False)
+    bin_numbers: dict[str, tuple[int, ...]] = field(hash=False, default_factory=dict)
 
     @property
     def bins(self) -> tuple[str, ...]:
@@ -43,7 +44,11 @@ class FeatureCatalog:
 
 
 def load_catalog(spark: SparkSession, catalog_path: str) -> FeatureCatalog:
-    """Reads the fixed-size feature catalog (one row per feature) to the driver."""
+    """Reads the fixed-size feature catalog (one row per feature) to the driver.
+
+    A bin whose histogram or bin number is unknown stays a feature but joins
+    no histogram.
+    """
     rows = (
         spark.read.parquet(catalog_path)
         .select("feature", "kind", "histogram", "bin", "position")
@@ -54,10 +59,11 @@ def load_catalog(spark: SparkSession, catalog_path: str) -> FeatureCatalog:
     counters = tuple(r["feature"] for r in rows if r["kind"] == "counter")
     hist: dict[str, list[tuple[int, str]]] = {}
     for r in rows:
-        if r["kind"] == "bin":
+        if r["kind"] == "bin" and r["histogram"] is not None and r["bin"] is not None:
             hist.setdefault(r["histogram"], []).append((r["bin"], r["feature"]))
     histograms = {h: tuple(c for _, c in sorted(v)) for h, v in sorted(hist.items())}
-    return FeatureCatalog(features, counters, histograms)
+    numbers = {h: tuple(b for b, _ in sorted(v)) for h, v in sorted(hist.items())}
+    return FeatureCatalog(features, counters, histograms, numbers)
 
 
 def read_trucks(spark: SparkSession, path: str, catalog: FeatureCatalog) -> DataFrame:
