@@ -122,16 +122,15 @@ def text_ratios(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> tuple[float, float]:
-    """Slope and intercept of a logistic regression in which both classes weigh the same."""
+    """Slope and intercept of a logistic regression."""
     if y.all() or not y.any():
         return 0.0, 20.0 * (2 * bool(len(y) and y.all()) - 1)
     rows = np.column_stack([x, np.ones(len(x))])
-    weight = np.where(y, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
     w = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-rows @ w))
-        curve = (rows * (weight * p * (1 - p))[:, None]).T @ rows + ridge * np.diag([1, 1e-3])
-        w += np.linalg.solve(curve, rows.T @ (weight * (y - p)) - ridge * np.array([1, 1e-3]) * w)
+        curve = (rows * (p * (1 - p))[:, None]).T @ rows + ridge * np.diag([1, 1e-3])
+        w += np.linalg.solve(curve, rows.T @ (y - p) - ridge * np.array([1, 1e-3]) * w)
     return float(w[0]), float(w[1])
 
 
