@@ -102,13 +102,13 @@ def token_counts(docs: DataFrame, keep: list[str], definition: str) -> DataFrame
     return beside_texts(docs, keep, "n_bytes long, n_tokens long", count)
 
 
-def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds a training sequence.
-
-    The tokenizer file is looked for in ``tokenizer_dir``, by default the folder that the environment
-    variable TOKENIZER_DIR names.
-    """
+def read_definition(tokenizer_dir: str | None = None) -> str:
+    """The JSON file in ``tokenizer_dir``, by default the folder that the environment variable TOKENIZER_DIR names."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
-        definition = f.read()
-    return (token_counts(read_table(spark, data_dir, "documents"), ["doc_id"], definition)
-            .select("doc.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")))
+        return f.read()
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a training sequence."""
+    found = token_counts(read_table(spark, data_dir, "documents"), ["doc_id"], read_definition(tokenizer_dir))
+    return found.select("doc.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
