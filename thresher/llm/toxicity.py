@@ -141,6 +141,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, scale_rows: int = 20000) ->
     the scores, as only on unseen texts are ratios like those of texts to be scored.
     """
     marks = labels.filter("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    marks = marks.hint("merge")  # labels grow with the corpus, so they are never broadcast
     fifth = F.pmod(F.xxhash64("doc_id"), F.lit(5_000_000))
     share = min(1.0, scale_rows / max(1, marks.count() / 5))
     docs = docs.select("doc_id", "text")
