@@ -2,8 +2,7 @@
 
 Pieces hold a space only at their start, so a text's lattice falls into stretches that begin at
 spaces, and equal stretches have equal lattices. A forward Viterbi pass runs over the lattices of all
-distinct stretches of a batch at once. It gives the best segmentation and, with its backward twin,
-what the second best of each stretch would cost. The n best segmentations of a whole text can differ
+distinct stretches of a batch at once, and finds the best and the second best score of each. The n best segmentations of a whole text can differ
 from the best only in the n - 1 stretches where this costs least; there an A* search runs backwards
 over the lattice, with the forward scores as its exact estimate of the way still to go.
 """
@@ -24,11 +23,17 @@ from pyspark.sql import functions as F
 from thresher.llm.shared import read_table
 from thresher.llm.text_bytes import beside_texts, joined, prefix_sums, span_hash
 
+#: Bytes of text whose lattices are held at once; one longer text is taken alone.
+SLICE_BYTES = 2 << 20
 #: Segmentations that are returned for each text.
 BEST = 3
 EDITS = "array<array<struct<at:int,drop:int,ids:array<int>>>>"
 
 
+#: Bytes of a character by its first byte.
+WIDTH = np.repeat(np.array([1, 2, 3, 4], np.int8), [0xC0, 0x20, 0x10, 0x10])
+
+
 class Pieces:
     """The pieces of a model with their log-probabilities.
 
@@ -59,86 +64,105 @@ class Pieces:
         self.unknown_score = score[self.ids].min() - 10
 
     @cached_property
-    def by_size(self) -> list[tuple[int, np.ndarray, np.ndarray]]:
-        """For each size in bytes: sorted hashes and ids of the pieces."""
-        size, out = np.array([len(self.text[i]) for i in self.ids]), []
-        for n in np.unique(size):
-            ids = self.ids[size == n]
-            starts = np.arange(len(ids)) * n
-            h = span_hash(prefix_sums(np.frombuffer(b"".join(self.text[i] for i in ids), np.uint8)), starts, starts + n)
-            order = np.argsort(h)
-            out.append((int(n), h[order], ids[order]))
+    def by_size(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each size in bytes: a bit table of what longer pieces may begin with, and the pieces' sorted hashes and ids."""
+        text, out = [self.text[i] for i in self.ids], []
+        size = np.array([len(t) for t in text])
+        padded = np.frombuffer(b"".join(t.ljust(size.max(), b"\0") for t in text), np.uint8).reshape(len(text), -1)
+        h = np.zeros(len(text), np.uint64)
+        for n in range(1, size.max() + 1):
+            h = longer(h, padded[:, n - 1])
+            table = np.zeros(1 << 18, bool)
+            table[bits_of(h[size >= n])] = True
+            own = np.flatnonzero(size == n)
+            own = own[np.argsort(h[own])]
+            out.append((table, h[own], self.ids[own].astype(np.int32)))
         return out
 
 
+def longer(h: np.ndarray, byte: np.ndarray) -> np.ndarray:
+    """The hashes of byte strings to which one more byte was added."""
+    return h * np.uint64(0x9E3779B97F4A7C15) + byte + np.uint64(1)
+
+
+def bits_of(h: np.ndarray) -> np.ndarray:
+    return (h * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(46)
+
+
 class Lattice:
     """The lattices of several stretches of a buffer, with their best paths.
 
-    ``start``, ``end``, ``ids`` and ``score`` describe the edges, ordered by end; places are numbered
-    through all stretches, with one more after the last byte of each. The id -1 stands for a
-    character that is written as bytes.
+    The stretches are ordered by size, longest first, and places are numbered by their offset in a
+    stretch and then by stretch, so that one step of the Viterbi pass is one range of places.
+    ``start``, ``end``, ``ids`` and ``score`` describe the edges, ordered by end. The id -1 stands for
+    a character that is written as bytes.
     """
 
-    def __init__(self, data: np.ndarray, sums: np.ndarray, begin: np.ndarray, size: np.ndarray, pieces: Pieces):
-        self.first = np.concatenate([[0], np.cumsum(size + 1)])[:-1]
-        self.last = self.first + size
-        shift = np.repeat(begin - self.first, size + 1)
-        place = np.arange(len(shift))
-        self.source = place + shift  # in the buffer
-        left = np.repeat(self.last, size + 1) - place
+    def __init__(self, data: np.ndarray, begin: np.ndarray, size: np.ndarray, pieces: Pieces):
+        order = np.argsort(-size, kind="stable")
+        self.row = np.empty(len(size), np.int64)  # of each stretch
+        self.row[order] = np.arange(len(size))
+        begin, size = begin[order], size[order]
+        steps = np.arange(int(size[0]) + 1 if len(size) else 1)
+        at_step = len(size) - np.searchsorted(size[::-1], steps)
+        base = np.concatenate([[0], np.cumsum(at_step)])
+        offset = np.repeat(steps, at_step).astype(np.int32)
+        row = (np.arange(base[-1]) - np.repeat(base[:-1], at_step)).astype(np.int32)
+        self.last = base[size] + np.arange(len(size))
+        self.source = (begin[row] + offset).astype(np.int32 if len(data) < 1 << 31 else np.int64)
+        left = size[row] - offset
+
         lead = data[np.minimum(self.source, len(data) - 1)]
-        width = np.where(lead < 0x80, 1, np.where(lead < 0xE0, 2, np.where(lead < 0xF0, 3, 4)))
+        width = WIDTH[lead]
         single = (left == 0) | (lead & 0xC0 == 0x80)  # no character begins here, or a piece holds it alone
-        edges = []
-        for n, keys, ids in pieces.by_size:
-            place = place[left[place] >= n]
-            h = span_hash(sums, self.source[place], self.source[place] + n)
+        edges, place, h = [], np.arange(len(row)), np.zeros(len(row), np.uint64)
+        for n, (table, keys, ids) in enumerate(pieces.by_size, 1):
+            inside = left[place] >= n
+            place = place[inside]
+            h = longer(h[inside], data[self.source[place] + (n - 1)])
+            on = table[bits_of(h)]
+            place, h = place[on], h[on]
+            if not len(keys):
+                continue
             near = np.minimum(np.searchsorted(keys, h), len(keys) - 1)
-            hit = keys[near] == h
-            edges.append((place[hit], place[hit] + n, ids[near[hit]], pieces.score[ids[near[hit]]]))
-            single[place[hit][width[place[hit]] == n]] = True
+            same = keys[near] == h
+            start = place[same]
+            edges.append((start, base[offset[start] + n] + row[start], ids[near[same]]))
+            single[start[width[start] == n]] = True
         rare = np.flatnonzero(~single)
-        edges.append((rare, rare + width[rare], np.full(len(rare), -1), np.full(len(rare), pieces.unknown_score)))
-        start, end, ids, score = (np.concatenate(x) for x in zip(*edges))
+        edges.append((rare, base[offset[rare] + width[rare]] + row[rare], np.full(len(rare), -1, np.int32)))
+        start, end, ids = (np.concatenate(x) for x in zip(*edges))
         order = np.argsort(end, kind="stable")
-        self.start, self.end, self.ids, self.score = start[order], end[order], ids[order], score[order]
+        self.start, self.end, self.ids = start[order], end[order], ids[order]
+        self.score = np.where(self.ids < 0, pieces.unknown_score, pieces.score[self.ids])
+
+        self.forward, second = np.zeros(len(row)), np.full(len(row), -np.inf)
+        chosen = np.zeros(len(row), np.int64)  # the last edge of the best path to each place
+        self.into = np.searchsorted(self.end, np.arange(len(row) + 1))  # where the edges to each place begin
+        cuts = self.into[base]
+        for a, b in zip(cuts[1:-1], cuts[2:]):
+            come, to = self.start[a:b], self.end[a:b]
+            value = self.forward[come] + self.score[a:b]
+            group = np.flatnonzero(np.diff(to, prepend=-1))
+            best = np.maximum.reduceat(value, group)
+            win = np.flatnonzero(value == np.repeat(best, np.diff(group, append=len(to))))
+            win = win[np.diff(to[win], prepend=-1) > 0]  # the first of equal ones
+            self.forward[to[group]], chosen[to[group]] = best, a + win
+            value[win] = second[come[win]] + self.score[a + win]
+            second[to[group]] = np.maximum.reduceat(value, group)
+        self.best = self.forward[self.last]
+        self.gap = self.best - second[self.last]
 
-        offset = np.arange(len(shift)) - np.repeat(self.first, size + 1)
-        self.forward, chosen = self._best(self.start, self.end, offset[self.end])
-        backward, _ = self._best(self.end, self.start, np.repeat(size, size + 1)[self.start] - offset[self.start])
         self.on_path = np.zeros(len(self.end), bool)
-        at = self.last[size > 0]
-        while len(at):
+        at = self.last
+        while len(at := at[offset[at] > 0]):
             self.on_path[chosen[at]] = True
             at = self.start[chosen[at]]
-            at = at[offset[at] > 0]
-        self.best = self.forward[self.last]
-        stretch = np.searchsorted(self.first, self.end, "right") - 1
-        other = ~self.on_path
-        second = np.full(len(size), -np.inf)
-        np.maximum.at(second, stretch[other], (self.forward[self.start] + self.score + backward[self.end])[other])
-        self.gap = np.maximum(self.best - second, 0)
-
-    def _best(self, come: np.ndarray, go: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best score of a path to each place, and its last edge; edges of lower ``step`` come first."""
-        total = np.zeros(int(self.last[-1]) + 1 if len(self.last) else 0)
-        chosen = np.zeros(len(total), np.int64)
-        order = np.lexsort([go, step])
-        cuts = np.flatnonzero(np.diff(step[order], prepend=-1, append=-1))
-        for a, b in zip(cuts, cuts[1:]):
-            edge = order[a:b]
-            value, to = total[come[edge]] + self.score[edge], go[edge]
-            group = np.flatnonzero(np.diff(to, prepend=-1))
-            best = np.maximum.reduceat(value, group)
-            total[to[group]] = best
-            win = edge[value == np.repeat(best, np.diff(group, append=len(to)))]
-            chosen[go[win]] = win
-        return total, chosen
 
     def n_best(self, stretch: int, n: int) -> list[tuple[float, list[int]]]:
         """The best paths of a stretch as (score, edges), by backward A* search."""
-        goal, tie = int(self.first[stretch]), count()
-        queue = [(-float(self.best[stretch]), next(tie), int(self.last[stretch]), 0.0, None)]
+        goal, tie = int(self.row[stretch]), count()
+        queue = [(-float(self.best[goal]), next(tie), int(self.last[goal]), 0.0, None)]
         found = []
         while queue and len(found) < n:
             _, _, at, behind, path = heapq.heappop(queue)
@@ -149,14 +173,24 @@ class Lattice:
                     path = path[1]
                 found.append((behind, edges))
                 continue
-            for e in range(*np.searchsorted(self.end, [at, at + 1]).tolist()):
+            for e in range(self.into[at], self.into[at + 1]):
                 score = behind + float(self.score[e])
                 heapq.heappush(queue, (-(score + float(self.forward[self.start[e]])), next(tie), int(self.start[e]), score, (e, path)))
         return found
 
+    def path_ids(self, path: list[int], data: np.ndarray, pieces: Pieces) -> list[int]:
+        """Piece ids of one short path."""
+        out: list[int] = []
+        for e in path:
+            if (i := int(self.ids[e])) < 0:
+                out += pieces.byte_ids[data[self.source[self.start[e]] : self.source[self.end[e]]]].tolist()
+            else:
+                out.append(i)
+        return out
+
     def piece_ids(self, edges: np.ndarray, data: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of edges, and how many each edge has: one, or one for each byte of a rare character."""
-        many = np.where(self.ids[edges] < 0, self.end[edges] - self.start[edges], 1)
+        many = np.where(self.ids[edges] < 0, self.source[self.end[edges]] - self.source[self.start[edges]], 1)
         edge = np.repeat(edges, many)
         byte = np.arange(len(edge)) - np.repeat(np.cumsum(many) - many, many)
         return np.where(self.ids[edge] < 0, pieces.byte_ids[data[self.source[self.start[edge]] + byte]], self.ids[edge]), many
@@ -170,20 +204,21 @@ def encode_texts(texts: pa.Array, pieces: Pieces, best: int = BEST) -> list[list
     full = np.ones(len(begin), bool)
     full[np.searchsorted(begin, offsets[:-1][np.diff(offsets) == 1])] = False  # empty texts have no pieces
     begin, size = begin[full], size[full]
-    sums = prefix_sums(data)
-    _, example, kind = np.unique(span_hash(sums, begin, begin + size), return_index=True, return_inverse=True)
-    lattice = Lattice(data, sums, begin[example], size[example], pieces)
+    _, example, kind = np.unique(span_hash(prefix_sums(data), begin, begin + size), return_index=True, return_inverse=True)
+    lattice = Lattice(data, begin[example], size[example], pieces)
 
     edges = np.flatnonzero(lattice.on_path)
-    edges = edges[np.argsort(lattice.start[edges])]
+    edges = edges[np.argsort(lattice.source[lattice.start[edges]])]  # stretch by stretch
     ids, many = lattice.piece_ids(edges, data, pieces)
-    bound = np.concatenate([[0], np.cumsum(many)])[np.searchsorted(lattice.start[edges], np.append(lattice.first, len(lattice.source)))]
-    length = np.diff(bound)[kind]
+    done = np.concatenate([[0], np.cumsum(many)])
+    from_, until = (done[np.searchsorted(lattice.source[lattice.start[edges]], begin[example] + n)] for n in (0, size[example]))
+    length = (until - from_)[kind]
     at = np.concatenate([[0], np.cumsum(length)])
-    all_ids = ids[np.arange(at[-1]) + np.repeat(bound[kind] - at[:-1], length)].astype(np.int32)
+    all_ids = ids[np.arange(at[-1]) + np.repeat(from_[kind] - at[:-1], length)].astype(np.int32)
     of_text = np.searchsorted(begin, offsets)
-    totals = np.concatenate([[0], np.cumsum(lattice.best[kind])])
-    gaps, known = lattice.gap[kind], {}
+    best_score = lattice.best[lattice.row]
+    totals = np.concatenate([[0], np.cumsum(best_score[kind])])
+    gaps, known = lattice.gap[lattice.row][kind], {}
 
     scores, edits = [], []
     for a, b in zip(of_text.tolist(), of_text[1:].tolist()):
@@ -192,7 +227,7 @@ def encode_texts(texts: pa.Array, pieces: Pieces, best: int = BEST) -> list[list
         for s in (near + a).tolist():
             k = int(kind[s])
             if k not in known:
-                known[k] = [(max(0.0, lattice.best[k] - score), lattice.piece_ids(np.array(path), data, pieces)[0].tolist())
+                known[k] = [(max(0.0, best_score[k] - score), lattice.path_ids(path, data, pieces))
                             for score, path in lattice.n_best(k, best) if not lattice.on_path[path].all()][: best - 1]
             more = [(cost + own, (*changes, (int(at[s] - at[a]), int(length[s]), new))) for cost, changes in ranked for own, new in known[k]]
             ranked = sorted(ranked + more, key=lambda x: x[0])[:best]
@@ -213,7 +248,7 @@ def encode(docs: DataFrame, keep: list[str], model: bytes, best: int = BEST) ->
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return beside_texts(docs, keep, f"ids array<int>, scores array<double>, others {EDITS}",
-                        lambda texts, _: encode_texts(texts, _pieces(shared.value), best))
+                        lambda texts, _: encode_texts(texts, _pieces(shared.value), best), slice_bytes=SLICE_BYTES)
 
 
 _loaded: dict[bytes, Pieces] = {}

@@ -20,7 +20,8 @@ _ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _powers = np.ones((2, 1), np.uint64)
 
 
-def beside_texts(docs: DataFrame, keep: list[str], results: str, work: Callable[[pa.Array, pa.StructArray], list]) -> DataFrame:
+def beside_texts(docs: DataFrame, keep: list[str], results: str, work: Callable[[pa.Array, pa.StructArray], list],
+                 slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Work on whole texts in Arrow batches, a few megabytes at a time.
 
     The columns in ``keep`` become a struct column ``doc``, so no names can clash with ``results``.
@@ -36,7 +37,7 @@ def beside_texts(docs: DataFrame, keep: list[str], results: str, work: Callable[
             doc = batch.column("doc")
             texts = pc.struct_field(doc, "text") if inside else batch.column("text")
             sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-            block = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+            block = np.cumsum(sizes, dtype=np.int64) // slice_bytes
             cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(sizes)]
             for a, b in zip(cuts, cuts[1:]):
                 if b > a:
