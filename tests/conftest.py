@@ -16,10 +16,7 @@ TABLES = ("truck_records", "feature_catalog", "histogram_specs", "sensor_reading
 
 
 def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")

@@ -124,6 +124,8 @@ def kernel_density(values: DataFrame, points: int = 512, approx_bins_per_bandwid
         if n < 2:
             continue
         var = max((r["sxx"] - n * r["mean"] ** 2) / (n - 1), 0.0)
+        if r["lo"] == r["hi"]:
+            var = 0.0  # rounding must not make a constant look spread
         h = _bandwidth(n, math.sqrt(var), r["q"][0], r["q"][1], r["lo"])
         start, stop = r["lo"] - 3 * h, r["hi"] + 3 * h
         grids.append((int(r["label"]), n, h, start, (stop - start) / (points - 1)))

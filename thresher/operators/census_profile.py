@@ -62,7 +62,7 @@ def goodman_kruskal_tau(persons: DataFrame, fields: Sequence[str] = PREDICTORS)
     cells = (strs.select(F.explode(F.array(*entries)).alias("c")).select("c.*")
              .groupBy("a", "b", "va", "vb").agg(F.count(F.lit(1)).alias("n")))
     marg = field_levels(persons, f).groupBy("field", "level").agg(F.count(F.lit(1)).alias("m"))
-    total = marg.groupBy("field").agg(F.sum("m").alias("N"), F.sum(F.col("m") * F.col("m")).alias("sq"),
+    total = marg.groupBy("field").agg(F.sum("m").alias("N"), F.sum(F.col("m").cast("double") * F.col("m")).alias("sq"),
                                       F.count(F.lit(1)).alias("levels"))
 
     def direction(x: str, vx: str, y: str) -> DataFrame:

@@ -186,7 +186,7 @@ def auc_by_feature(long: DataFrame) -> DataFrame:
     return (credit.groupBy("feature")
             .agg(F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("u"),
                  F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-            .select("feature", ratio(F.col("u"), F.col("P") * F.col("N")).alias("auc")))
+            .select("feature", ratio(F.col("u"), F.col("P").cast("double") * F.col("N")).alias("auc")))
 
 
 def top_by_rescaled(df: DataFrame, value: str, k: int, name: str = "feature") -> DataFrame:

@@ -8,7 +8,7 @@ folder created and registered.
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -50,8 +50,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared checkpoint folder for staged tables and state."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, "thresher", *parts)
+    """A path below the shared checkpoint folder for staged tables and state.
+
+    It starts from the configured folder, not the session's own one below it, so a later session
+    finds what an earlier one staged.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or checkpoint_root(spark)
+    return "/".join([root.rstrip("/"), "thresher", *parts])
+
+
+def folder_key(data_dir: str) -> str:
+    """A folder name for results made from the tables in ``data_dir``."""
+    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
