@@ -6,7 +6,7 @@ import hashlib
 import random
 
 from thresher.llm import chat_format as c
-from thresher.llm.token_counts import read_definition
+from thresher.llm.token_counts import byte_level_encoding, count_tokens, read_definition
 
 
 def test_escaping_is_reversible():
@@ -45,7 +45,6 @@ def test_digests_windows_and_budget(spark):
         assert (r.n_turns, r.turns_sha256) == (len(said), hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in said).encode()).hexdigest())
         assert (r.loss_chars, r.loss_sha256) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
 
-    from thresher.llm.token_counts import byte_level_encoding, count_tokens
     encoding, repeated = byte_level_encoding(read_definition()), 0
     for w in windows.collect():
         said, new = c.read_turns(w.text), c.read_turns(w.text[w.fresh :])

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 #: Texts are worked on in pieces of about this many bytes; one longer text is one piece.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -22,7 +22,7 @@ _powers = np.ones((2, 1), np.uint64)
 
 def beside_texts(docs: DataFrame, keep: list[str], results: str, work: Callable[[pa.Array, pa.StructArray], list],
                  slice_bytes: int = SLICE_BYTES) -> DataFrame:
-    """Work on whole texts in Arrow batches, a few megabytes at a time.
+    """Work on whole texts in Arrow batches, about SLICE_BYTES at a time.
 
     The columns in ``keep`` become a struct column ``doc``, so no names can clash with ``results``.
     ``work`` takes an array of texts and its part of ``doc``, and returns one array for each result.
