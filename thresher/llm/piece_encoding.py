@@ -24,7 +24,7 @@ from thresher.llm.shared import read_table
 from thresher.llm.text_bytes import beside_texts, joined, prefix_sums, span_hash
 
 #: Bytes of text whose lattices are held at once; one longer text is taken alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 #: Segmentations that are returned for each text.
 BEST = 3
 EDITS = "array<array<struct<at:int,drop:int,ids:array<int>>>>"
