@@ -57,3 +57,42 @@ def test_tree_leaves_are_consistent(spark, sf_dir):
     df = CM.classification_tree(spark, sf_dir)
     per_leaf = df.groupBy("leaf").agg(F.countDistinct("prediction").alias("k")).collect()
     assert all(r["k"] == 1 for r in per_leaf)
+
+
+def test_group_audit_laws(spark, sf_dir):
+    rows = CM.census_group_audit(spark, sf_dir).collect()
+    study = CM.census_income_study(spark, sf_dir).first()
+    for attribute in ("sex", "race"):
+        mine = [r for r in rows if r["attribute"] == attribute]
+        assert {c: sum(r[c] for r in mine) for c in ("tn", "fn", "fp", "tp")} == {c: study[c] for c in ("tn", "fn", "fp", "tp")}
+        assert all(r["persons"] == r["tn"] + r["fn"] + r["fp"] + r["tp"] for r in mine)
+
+
+def test_group_rates_hand_case(spark):
+    rows = spark.createDataFrame([(1, True, "x"), (1, False, "x"), (0, False, "x"), (0, True, "y")],
+                                 "income int, flagged boolean, team string")
+    got = {r["level"]: r for r in CM.group_rates(rows, ["team"]).collect()}
+    assert (got["x"]["persons"], got["x"]["true_positive_rate"], got["x"]["false_positive_rate"]) == (3, 0.5, 0.0)
+    assert got["y"]["true_positive_rate"] is None and got["y"]["selection_rate"] == 1.0
+
+
+def test_terms_that_follow_from_others_are_left_out(spark, sf_dir):
+    rows = {r["term"]: r for r in CM.coefficient_importance(spark, sf_dir).collect()}
+    assert "edunum" not in rows and any(t.startswith("education=") for t in rows)
+    assert max(r["importance"] for r in rows.values()) == 100 and min(r["importance"] for r in rows.values()) == 0
+
+
+def test_stepwise_order_is_complete(spark, sf_dir):
+    rows = CM.stepwise_logistic(spark, sf_dir).collect()
+    steps = sorted(r["dropped_at"] for r in rows if not r["kept"])
+    assert len(rows) == 14 and steps == list(range(1, len(steps) + 1)) and len({r["aic_final"] for r in rows}) == 1
+
+
+def test_leaf_rules_select_the_rows_of_their_leaf(spark, sf_dir):
+    train = CM._persons(spark, sf_dir).filter("NOT is_test")
+    rows = CM.describe_model(spark, sf_dir).collect()
+    assert sum(r["rows"] for r in rows) == train.count() and len({r["rule"] for r in rows}) == len(rows)
+    numeric = [r for r in rows if "in (" not in r["rule"]]
+    for r in numeric[:3]:
+        rule = " AND ".join(f"coalesce({c.split(' ', 1)[0]}, -1) {c.split(' ', 1)[1]}" for c in r["rule"].split(" and "))
+        assert train.filter(rule).count() == r["rows"]

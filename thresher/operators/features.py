@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from thresher.functions import histograms as H
 from thresher.functions.random import uniform
-from thresher.functions.stats import interpolated_quantiles
 from thresher.operators.profile import feature_values
+from thresher.operators.ranges import exact_quantiles
 
 #: Missing-group indicators of the truck study: flag name and the columns
 #: (``_000`` suffix implied) any of which being null sets the flag.
@@ -78,8 +78,7 @@ def exact_medians(long: DataFrame) -> DataFrame:
     """Interpolated median of present values per feature (counted per distinct value first)."""
     v = F.col("value")
     counted = long.filter(v.isNotNull()).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("freq"))
-    return counted.groupBy("feature").agg(
-        interpolated_quantiles(v, (0.5,), F.col("freq"))[0].alias("median"))
+    return exact_quantiles(counted, (0.5,)).select("feature", F.col("q")[0].alias("median"))
 
 
 @dataclass

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from thresher.functions.stats import QUARTILES, interpolated_quantiles, ratio, safe_corr
+from thresher.operators.ranges import running_sums
 
 #: Cost of a false alarm and of a missed failure in the truck study.
 FALSE_ALARM_COST = 10
@@ -174,17 +175,15 @@ def model_correlation(folds: DataFrame, cutoff: float = 0.75) -> DataFrame:
 def auc_by_feature(long: DataFrame) -> DataFrame:
     """Rank-sum ROC area of each feature's present values against the label.
 
-    Values are counted per (feature, value, label) first; a running sum of
-    negatives over each feature's distinct values gives every positive's
+    Values are counted per (feature, value, label) first; running sums of
+    negatives over each feature's distinct values give every positive's
     mid-rank credit.
     """
     v = F.col("value")
     counted = (long.filter(v.isNotNull()).groupBy("feature", "value")
                .agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")))
-    below = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    credit = counted.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    return (credit.groupBy("feature")
-            .agg(F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("u"),
+    return (running_sums(counted, "feature", "value", ["neg"]).groupBy("feature")
+            .agg(F.sum(F.col("pos") * (F.col("neg_upto") - F.col("neg") * 0.5)).alias("u"),
                  F.sum("pos").alias("P"), F.sum("neg").alias("N"))
             .select("feature", ratio(F.col("u"), F.col("P").cast("double") * F.col("N")).alias("auc")))
 

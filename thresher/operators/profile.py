@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from thresher.functions import histograms as H
-from thresher.functions.stats import QUARTILES, interpolated_quantiles, ratio, safe_corr
+from thresher.functions.stats import QUARTILES, ratio, safe_corr
 from thresher.operators.moments import masked_moments
+from thresher.operators.ranges import exact_quantiles, running_sums
 from thresher.sources.trucks import FeatureCatalog
 
 
@@ -56,9 +57,8 @@ def high_missing_columns(train: DataFrame, features: Sequence[str], limit: float
 def numeric_summary(train: DataFrame, features: Sequence[str]) -> DataFrame:
     """Rows, missing, min, interpolated quartiles, mean and max per feature.
 
-    Values are first counted per (feature, distinct value); the exact
-    percentile then works on those counts, so its state is bounded by the
-    number of distinct values rather than rows.
+    Values are first counted per (feature, distinct value); quartiles come
+    from running sums of those counts, which no single task holds.
     """
     v = F.col("value")
     counted = (feature_values(train, features, keep=()).groupBy("feature", "value")
@@ -69,8 +69,8 @@ def numeric_summary(train: DataFrame, features: Sequence[str]) -> DataFrame:
         counted.groupBy("feature")
         .agg(F.sum(w).alias("rows"), F.sum(F.when(~present, w).otherwise(0)).alias("missing"),
              F.min(v).alias("min"), F.max(v).alias("max"),
-             ratio(F.sum(v * w), F.sum(F.when(present, w))).alias("mean"),
-             interpolated_quantiles(v, QUARTILES, w).alias("q"))
+             ratio(F.sum(v * w), F.sum(F.when(present, w))).alias("mean"))
+        .join(F.broadcast(exact_quantiles(counted.filter(present), QUARTILES)), "feature", "left")
         .select("feature", F.col("rows").cast("bigint").alias("rows"),
                 F.col("missing").cast("bigint").alias("missing"), "min",
                 F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), "mean",
@@ -221,3 +221,23 @@ def feature_histogram(train: DataFrame, feature: str = "ci_000", width: float =
         (F.col("bin").cast("double") * F.lit(float(width))).alias("upper"),
         "n", (F.col("n") / (total * F.lit(float(width)))).alias("density"),
     )
+
+
+def split_drift(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature: present values and missing share of train and test rows, and their greatest
+    difference in cumulative shares (Kolmogorov-Smirnov distance)."""
+    long = feature_values(rows, features, keep=("split",))
+    v, train, test = F.col("value"), F.col("split") == "train", F.col("split") == "test"
+    sides = {"train": train, "test": test}
+    sizes = long.groupBy("feature").agg(
+        *[F.count_if(s & v.isNotNull()).alias(f"{k}_n") for k, s in sides.items()],
+        *[F.count_if(s).alias(f"{k}_rows") for k, s in sides.items()])
+    counts = long.filter(v.isNotNull()).groupBy("feature", "value").agg(
+        *[F.count_if(s).alias(k) for k, s in sides.items()])
+    apart = F.abs(ratio(F.col("train_upto"), F.col("train_n")) - ratio(F.col("test_upto"), F.col("test_n")))
+    ks = (running_sums(counts, "feature", "value", list(sides)).join(F.broadcast(sizes), "feature")
+          .groupBy("feature").agg(F.max(apart).alias("ks")))
+    names = rows.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    missing = [ratio(F.col(f"{k}_rows") - F.col(f"{k}_n"), F.col(f"{k}_rows")).alias(f"{k}_missing") for k in sides]
+    return (names.join(sizes, "feature", "left").join(ks, "feature", "left")
+            .select("feature", *[F.coalesce(f"{k}_n", F.lit(0)).alias(f"{k}_n") for k in sides], *missing, "ks"))

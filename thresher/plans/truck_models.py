@@ -15,10 +15,12 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Lo
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from thresher.operators import metrics as M
 from thresher.operators import sampling as S
 from thresher.operators.model_inputs import LogMedianInputs, positive_probability, standardized
+from thresher.operators.tree_nodes import leaf_paths, tree_nodes, with_leaf_values
 from thresher.session import folder_key, shared_dir
 from thresher.sources.trucks import load_catalog, read_trucks, truck_rows
 
@@ -103,13 +105,23 @@ def regression_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores_of(model, test, "prediction")
 
 
+def forest(fit: DataFrame, inputs: int, trees: int = 500, mtry: int = 39):
+    return RandomForestClassifier(labelCol="label", numTrees=trees, featureSubsetStrategy=str(min(mtry, inputs)),
+                                  maxDepth=12, leafCol="leaf", seed=SEED).fit(fit)
+
+
+def vote_share(model, rows: DataFrame) -> DataFrame:
+    """Share of a forest's trees whose leaf predicts pos; MLlib's own score averages class shares of leaves."""
+    leaves = tree_nodes(rows.sparkSession, model).filter("left < 0").withColumnRenamed("prediction", "vote")
+    votes = F.aggregate("vote", F.lit(0.0), lambda a, b: a + b)
+    return with_leaf_values(model.transform(rows), leaves, "vote").select(
+        "record_id", "label", (votes / model.getNumTrees).alias("score"))
+
+
 def random_forest_model(spark: SparkSession, data_dir: str, trees: int = 500, mtry: int = 39) -> DataFrame:
     """Forest of classification trees on undersampled rows; score = share of trees voting pos."""
     fit, _, test, inputs = prepared(spark, data_dir, "under")
-    k = min(mtry, len(inputs.kept))
-    model = RandomForestClassifier(labelCol="label", numTrees=trees, featureSubsetStrategy=str(k),
-                                   maxDepth=12, seed=SEED).fit(fit)
-    return scores_of(model, test)
+    return vote_share(forest(fit, len(inputs.kept), trees, mtry), test)
 
 
 def forest_regressor_model(spark: SparkSession, data_dir: str, trees: int = 500) -> DataFrame:
@@ -133,8 +145,31 @@ def boosted_trees_model(spark: SparkSession, data_dir: str, rounds: int = 20, wi
             slicer = VectorSlicer(inputCol="features", outputCol="sel", indices=used)
             fit = slicer.transform(fit).drop("features").withColumnRenamed("sel", "features")
             test = slicer.transform(test).drop("features").withColumnRenamed("sel", "features")
-    model = GBTClassifier(labelCol="label", maxIter=rounds, maxDepth=5, seed=SEED).fit(fit)
-    return scores_of(model, test)
+    return scores_of(boosted(fit, rounds), test)
+
+
+def boosted(fit: DataFrame, rounds: int = 20):
+    return GBTClassifier(labelCol="label", maxIter=rounds, maxDepth=5, leafCol="leaf", seed=SEED).fit(fit)
+
+
+def split_usage(model, rows: DataFrame, features: list[str]) -> DataFrame:
+    """Percentage of ``rows`` that pass a split on each feature in any tree, and its rank."""
+    spark = rows.sparkSession
+    paths = [(tree, node, sorted({step["feature"] for step, _ in path}))
+             for tree, node, path in leaf_paths(tree_nodes(spark, model))]
+    leaves = spark.createDataFrame(paths, "tree int, node int, used array<int>")
+    passed = with_leaf_values(model.transform(rows), leaves, "used").select(F.array_distinct(F.flatten("used")).alias("used"))
+    counts = passed.select(F.explode("used").alias("i")).groupBy("i").agg(F.count(F.lit(1)).alias("n"))
+    names = spark.createDataFrame(list(enumerate(features)), "i int, feature string")
+    usage = (names.join(F.broadcast(counts), "i", "left")
+             .select("feature", (100.0 * F.coalesce("n", F.lit(0)) / rows.count()).alias("usage")))
+    return usage.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("usage"), "feature")).cast("int"))
+
+
+def split_usage_importance(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
+    """How many of its training rows pass a split on each feature of the boosted trees, in percent."""
+    fit, _, _, inputs = prepared(spark, data_dir, "under")
+    return split_usage(boosted(fit, rounds), fit, inputs.kept)
 
 
 def neural_net_model(spark: SparkSession, data_dir: str, hidden: int = 1, out_dir: str | None = None) -> DataFrame:
@@ -156,11 +191,15 @@ def neural_net_model(spark: SparkSession, data_dir: str, hidden: int = 1, out_di
 
 
 def impurity_importance(spark: SparkSession, data_dir: str, trees: int = 500, top: int = 20) -> DataFrame:
-    """Top features by mean impurity decrease in the undersampled forest, rescaled to 0-100."""
+    """Top features by total impurity decrease, averaged over the undersampled forest's trees, rescaled to 0-100."""
     fit, _, _, inputs = prepared(spark, data_dir, "under")
-    k = min(39, len(inputs.kept))
-    model = RandomForestClassifier(labelCol="label", numTrees=trees, featureSubsetStrategy=str(k),
-                                   maxDepth=12, seed=SEED).fit(fit)
-    imp = model.featureImportances.toArray()
-    table = spark.createDataFrame([(f, float(v)) for f, v in zip(inputs.kept, imp)], "feature string, v double")
-    return M.top_by_rescaled(table, "v", top).select("feature", "importance", "rank")
+    decrease = impurity_decrease(tree_nodes(spark, forest(fit, len(inputs.kept), trees)), inputs.kept)
+    return M.top_by_rescaled(decrease, "decrease", top).select("feature", "importance", "rank")
+
+
+def impurity_decrease(nodes: DataFrame, features: list[str]) -> DataFrame:
+    """Per feature, the impurity that its splits take off all their rows, averaged over trees."""
+    trees = nodes.select("tree").distinct().count()
+    splits = nodes.filter("left >= 0").groupBy(F.col("feature").alias("i")).agg(F.sum(F.col("gain") * F.col("rows")).alias("v"))
+    names = nodes.sparkSession.createDataFrame(list(enumerate(features)), "i int, feature string")
+    return names.join(splits, "i", "left").select("feature", (F.coalesce("v", F.lit(0.0)) / trees).alias("decrease"))

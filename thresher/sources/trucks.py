@@ -78,13 +78,13 @@ def normalised_class(col: str = "class"):
 def truck_rows(raw: DataFrame, catalog: FeatureCatalog, nan_as_null: bool = False) -> DataFrame:
     """Distinct snapshots with a clean ``neg``/``pos`` class and a 0/1 ``label``.
 
-    Copies share their ``record_id``, so de-duplication shuffles on that key
-    alone.  NaN readings are treated as missing unless ``nan_as_null`` is off.
+    Copies share their ``record_id``; the text columns take part in the key so
+    that the other columns can be hashed without a sort.  NaN readings are treated as missing unless ``nan_as_null`` is off.
     """
     cls = normalised_class()
     out = (
-        raw.dropDuplicates(["record_id"])
-        .filter(cls.isin("neg", "pos"))
+        raw.filter(cls.isin("neg", "pos"))
+        .dropDuplicates(["record_id", "split", "class"])
         .withColumn("label", (cls == "pos").cast("int"))
     )
     if nan_as_null:
