@@ -54,7 +54,7 @@ def exact_quantiles(counts: DataFrame, probs: Sequence[float]) -> DataFrame:
     ``counts`` holds each present ``value`` of a feature once, with its frequency ``freq``.
     """
     upto = running_sums(counts, "feature", "value", ["freq"])
-    totals = counts.groupBy("feature").agg(F.sum("freq").alias("n"))
+    totals = upto.groupBy("feature").agg(F.max("freq_upto").alias("n"))
     rows = upto.join(F.broadcast(totals), "feature")
 
     def at(place: Column) -> Column:
