@@ -198,7 +198,7 @@ def top_by_rescaled(df: DataFrame, value: str, k: int, name: str = "feature") ->
     scaled = (df.filter(F.col(value).isNotNull())
               .withColumn("importance",
                           F.when(hi == lo, F.lit(100.0))
-                          .otherwise(F.lit(100.0) * (F.col(value) - lo) / (hi - lo))))
+                          .otherwise(F.lit(100.0) * ((F.col(value) - lo) / (hi - lo)))))
     ranked = scaled.orderBy(F.col("importance").desc(), F.col(name).asc()).limit(k)
     w = Window.orderBy(F.col("importance").desc(), F.col(name).asc())
     return ranked.withColumn("rank", F.row_number().over(w).cast("int"))
