@@ -37,3 +37,26 @@ def test_changed_notices_and_odd_rows(spark, model):
     want = [(1, ["apache"], [2]), (2, ["gpl"], [0]), (3, [], []), (4, [], []), (5, [], []), (6, [], []), (7, *both), (7, *both), (None, *both)]
     assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
     assert s.find_licences(docs.limit(0), ["doc_id"], s.fit_licences(docs.limit(0))).count() == 0
+
+
+def test_wrapped_notices(spark, model):
+    """Notices as they stand at the top of source files, wrapped and behind comment signs."""
+    gpl = """/* frob.c
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */"""
+    lgpl = """# This library is free software; you can redistribute it and/or
+# modify it under the terms of the GNU Lesser General Public
+# License as published by the Free Software Foundation; either
+# version 2.1 of the License, or (at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:"""
+    texts = [gpl, lgpl, bsd, "Released under the\nMIT License.", f"Released under the BSD 3-Clause License.\n{bsd}\n\n{gpl}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = s.find_licences(docs, ["doc_id"], model).select("doc.doc_id", "licences.family", "licences.paragraph").collect()
+    assert {r.doc_id: list(zip(r.family, r.paragraph)) for r in found} == {
+        0: [("gpl", 2)], 1: [("lgpl", 0)], 2: [("bsd", 0)], 3: [("mit", 0)], 4: [("bsd", 0), ("bsd", 1), ("gpl", 7)]}

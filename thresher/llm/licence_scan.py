@@ -1,14 +1,17 @@
 """Licence notices in texts: a paragraph classifier, confirmed by comparison with known notices.
 
-Every paragraph (a line of a text) is a sparse vector of the words and word pairs that it holds. A
-logistic regression, trained on windows of known notices and on ordinary paragraphs of the corpus,
-names its licence family or none. How likely a family must be is calibrated on ordinary paragraphs
-that the fit didn't see. A named family stands only if the paragraph also holds most of one of the
+Notices stand on one line or are wrapped over several, so every line is a passage, and so are
+neighbouring lines joined together as far as a notice can reach. A passage is a sparse vector of the
+words and word pairs that it holds. A logistic regression, trained on windows of known notices and on ordinary passages of the corpus,
+names its licence family or none. How likely a family must be is calibrated on ordinary passages
+that the fit didn't see. A named family stands only if the passage also holds most of one of the
 family's notices. Everything runs as DataFrame expressions and Spark ML stages inside the JVM.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -45,9 +48,11 @@ NOTICES = (
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("unlicense", "This is free and unencumbered software released into the public domain."),
 )
+#: No notice has more words.
+LONGEST = max(len(re.findall("[a-z0-9]+", notice.lower())) for _, notice in NOTICES)
 NONE = "none"
 FEATURES = 1 << 14
-#: Paragraphs of the corpus that teach and calibrate what is no notice.
+#: Passages of the corpus that teach and calibrate what is no notice.
 ORDINARY_ROWS = 6000
 #: Share of a notice's words and word pairs that confirms its family.
 CONFIRMED = 0.6
@@ -55,7 +60,7 @@ CONFIRMED = 0.6
 
 class LicenceModel(NamedTuple):
     families: list[str]
-    words: list[str]  # a paragraph without any of these is no notice
+    words: list[str]  # a passage without any of these is no notice
     classifier: LogisticRegressionModel
     least: float  # probability
 
@@ -70,8 +75,32 @@ def grams(words: Column) -> Column:
     return F.array_distinct(F.concat(words, pairs))
 
 
-def _paragraphs(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line")).filter(F.trim("line") != "")
+def _lines(text: str) -> Column:
+    """The lines that hold words, with their numbers."""
+    lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("at"), words_in(line).alias("words")))
+    return F.filter(lines, lambda x: F.size(x.words) > 0)
+
+
+def _last(words: Column) -> Column:
+    return F.slice(words, F.greatest(F.lit(1), F.size(words) - LONGEST + 1), LONGEST)
+
+
+def _passages(lines: Column, worth: Callable[[Column], Column]) -> Column:
+    """Passages whose words are ``worth`` it: each line, and each joined to the next ones.
+
+    ``lines`` must be a column, not an expression, as it is read for every line. Joining goes on until
+    the lines in between are longer than any notice; of the two outer lines, only the words nearest to the others count.
+    """
+    def reach(i: Column) -> Column:
+        step = lambda s, x: F.when(s.words < LONGEST, F.struct((s.words + F.size(x.words)).alias("words"), (s.lines + 1).alias("lines"))).otherwise(s)
+        return F.aggregate(F.slice(lines, i + 2, LONGEST), F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines")), step, lambda s: s.lines)
+
+    def passage(x: Column, i: Column, more: Column) -> Column:
+        wrapped = F.concat(_last(x.words), F.flatten(F.slice(lines.words, i + 2, F.greatest(more - 1, F.lit(0)))), F.slice(lines[i + more].words, 1, LONGEST))
+        return F.struct(x["at"].alias("first"), lines[i + more]["at"].alias("last"), F.when(more == 0, x.words).otherwise(wrapped).alias("words"))
+
+    return F.flatten(F.transform(lines, lambda x, i: F.filter(
+        F.transform(F.sequence(F.lit(0), reach(i)), lambda more: passage(x, i, more)), lambda p: worth(p.words))))
 
 
 def _notices(spark: SparkSession) -> DataFrame:
@@ -91,17 +120,21 @@ def _features(rows: DataFrame) -> DataFrame:
 
 
 def fit_licences(docs: DataFrame, ordinary_rows: int = ORDINARY_ROWS) -> LicenceModel:
-    """Fit on the known notices and on about ``ordinary_rows`` paragraphs of ``docs(doc_id, text)``.
+    """Fit on the known notices and on about ``ordinary_rows`` passages of ``docs(doc_id, text)``.
 
-    The paragraphs are drawn by a hash, each from another document, and those that hold half of a
-    notice are left out. Without any documents the notices alone teach.
+    The passages are drawn by a hash, each from another document, and those that hold half of a notice,
+    by themselves or with the words around them, are left out. Without any documents the notices alone teach.
     """
     spark, notices = docs.sparkSession, _notices(docs.sparkSession)
     families = sorted({f for f, _ in NOTICES})
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    drawn = _paragraphs(docs.filter(draw < min(1.0, ordinary_rows / max(1, docs.count()))))
-    drawn = drawn.groupBy("doc_id").agg(F.min_by("line", F.xxhash64("line")).alias("line")).select(words_in(F.col("line")).alias("words"))
-    drawn = _likeness(notices, drawn.withColumn("grams", grams(F.col("words"))), []).filter("likeness < 0.5")
+    drawn = docs.filter(draw < min(1.0, ordinary_rows / max(1, docs.count()))).groupBy("doc_id").agg(F.min("text").alias("text")).select("text", _lines("text").alias("lines"))
+    drawn = drawn.filter(F.size("lines") > 0).withColumn("passages", _passages(F.col("lines"), lambda words: F.lit(True)))
+    drawn = drawn.select("lines", F.col("passages")[F.pmod(F.xxhash64("text", F.lit("passage")), F.size("passages")).cast("int")].alias("drawn"))
+    before = F.flatten(F.filter("lines", lambda x: x["at"] < F.col("drawn.first")).words)
+    after = F.flatten(F.filter("lines", lambda x: x["at"] > F.col("drawn.last")).words)
+    drawn = drawn.select("drawn.words", grams(F.concat(_last(before), "drawn.words", F.slice(after, 1, LONGEST))).alias("grams"))
+    drawn = _likeness(notices, drawn, []).filter("likeness < 0.5").withColumn("grams", grams(F.col("words")))
     ordinary = stored(drawn.withColumn("seen", F.pmod(F.xxhash64("words"), F.lit(2)) == 0))
 
     total = ordinary.count()
@@ -125,25 +158,33 @@ def fit_licences(docs: DataFrame, ordinary_rows: int = ORDINARY_ROWS) -> Licence
     return LicenceModel(families, words, classifier, max(0.5, worst or 0.0))
 
 
+def _apart(ends: Column) -> Column:
+    """Notices of one family that share no line, from passages in the order of their ends, short ones first."""
+    none = F.filter(F.transform(ends, lambda x: x.notice), lambda x: F.lit(False))
+    take = lambda s, x: F.when(x.notice.paragraph > s.last, F.struct(x["last"].alias("last"), F.concat(s.notices, F.array(x.notice)).alias("notices"))).otherwise(s)
+    return F.aggregate(ends, F.struct(F.lit(-1).alias("last"), none.alias("notices")), take, lambda s: s.notices)
+
+
 def find_licences(docs: DataFrame, keep: list[str], model: LicenceModel) -> DataFrame:
     """Licence notices in every row of ``docs(text)``, beside the columns in ``keep`` as a struct ``doc``.
 
-    ``licences`` lists for each notice the number of its paragraph (from 0), the family, its
-    probability, and the share of a known notice that the paragraph holds, in order of the text. Null
-    and empty texts have none; repeated rows each give a row.
+    ``licences`` lists for each notice the number of the line where it begins (``paragraph``, from 0), the
+    family, its probability, and the share of a known notice that the passage holds, in order of the
+    text. Null and empty texts have none; repeated rows each give a row.
     """
     known = F.lit(model.words)
-    lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("paragraph"), words_in(line).alias("words")))
-    marked = stored(docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"), F.monotonically_increasing_id().alias("row"),
-        F.coalesce(F.filter(lines, lambda x: F.arrays_overlap(x.words, known)), F.lit([])).alias("lines")))
-    rows = marked.select("row", F.inline("lines")).withColumn("grams", grams(F.col("words")))
+    split = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"), _lines("text").alias("lines"))
+    found = F.when(F.exists("lines", lambda x: F.arrays_overlap(x.words, known)), _passages(F.col("lines"), lambda words: F.arrays_overlap(words, known)))
+    marked = stored(split.select("doc", F.monotonically_increasing_id().alias("row"), F.coalesce(found, F.lit([])).alias("passages")))
+    rows = marked.select("row", F.inline("passages")).withColumn("grams", grams(F.col("words")))
     scored = model.classifier.transform(_features(rows)).withColumn("p", vector_to_array("probability"))
     named = scored.filter("prediction > 0").select(
-        "row", "paragraph", "grams", F.lit(model.families)[(F.col("prediction") - 1).cast("int")].alias("family"),
+        "row", "first", "last", "grams", F.lit(model.families)[(F.col("prediction") - 1).cast("int")].alias("family"),
         F.col("p")[F.col("prediction").cast("int")].alias("probability"), (1 - F.col("p")[0]).alias("any"))
     sure = _likeness(_notices(docs.sparkSession), named.filter(F.col("any") >= model.least), ["family"]).filter(F.col("likeness") >= CONFIRMED)
-    found = sure.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("paragraph", "family", "probability", "likeness"))).alias("licences"))
+    notice = F.struct(F.col("first").alias("paragraph"), "family", "probability", "likeness")
+    ends = sure.groupBy("row", "family").agg(F.sort_array(F.collect_list(F.struct("last", (-F.col("first")).alias("back"), notice.alias("notice")))).alias("ends"))
+    found = ends.select("row", F.explode(_apart(F.col("ends"))).alias("notice")).groupBy("row").agg(F.sort_array(F.collect_list("notice")).alias("licences"))
     return marked.join(found, "row", "left").select("doc", F.coalesce("licences", F.lit([])).alias("licences"))
 
 
