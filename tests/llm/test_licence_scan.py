@@ -60,3 +60,11 @@ are met:"""
     found = s.find_licences(docs, ["doc_id"], model).select("doc.doc_id", "licences.family", "licences.paragraph").collect()
     assert {r.doc_id: list(zip(r.family, r.paragraph)) for r in found} == {
         0: [("gpl", 2)], 1: [("lgpl", 0)], 2: [("bsd", 0)], 3: [("mit", 0)], 4: [("bsd", 0), ("bsd", 1), ("gpl", 7)]}
+
+
+def test_notice_of_common_words(spark):
+    """Made-up corpus in which each word of a short notice is common by itself."""
+    common = ["Er fuhr mit dem Rad nach Hause", "The band released a new record", "His driving license was lost", "They sat under the old tree"]
+    docs = spark.createDataFrame([(i, f"{common[i % 4]} {i}") for i in range(400)] + [(400, "Released under the MIT License.")], "doc_id long, text string")
+    found = s.find_licences(docs, ["doc_id"], s.fit_licences(docs)).filter("size(licences) > 0").select("doc.doc_id", "licences.family").collect()
+    assert [tuple(r) for r in found] == [(400, ["mit"])]

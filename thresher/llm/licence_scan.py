@@ -119,6 +119,20 @@ def _features(rows: DataFrame) -> DataFrame:
     return HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(rows)
 
 
+def telling_words(seen: dict[str, int]) -> list[str]:
+    """Words of which every passage that can be confirmed holds one, the rarest by the counts in ``seen``.
+
+    A word that is missing from a notice takes at least one word pair with it. So no more than a certain
+    number of words can be missing, and one of any larger set of the notice's words is always there.
+    """
+    told = set()
+    for _, notice in NOTICES:
+        words = re.findall("[a-z0-9]+", notice.lower())
+        missing = int((1 - CONFIRMED) * len({*words, *zip(words, words[1:])}) / 2 + 1e-9)
+        told.update(sorted(set(words), key=lambda w: (seen.get(w, 0), w))[: missing + 1])
+    return sorted(told)
+
+
 def fit_licences(docs: DataFrame, ordinary_rows: int = ORDINARY_ROWS) -> LicenceModel:
     """Fit on the known notices and on about ``ordinary_rows`` passages of ``docs(doc_id, text)``.
 
@@ -138,9 +152,8 @@ def fit_licences(docs: DataFrame, ordinary_rows: int = ORDINARY_ROWS) -> Licence
     ordinary = stored(drawn.withColumn("seen", F.pmod(F.xxhash64("words"), F.lit(2)) == 0))
 
     total = ordinary.count()
-    common = ordinary.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count().filter(F.col("count") > total / 200)
-    rare = notices.select(F.explode("words").alias("word")).distinct().join(common, "word", "left_anti")
-    words = sorted(r.word for r in rare.filter(F.length("word") > 1).collect())
+    seen = ordinary.select(F.explode(F.array_distinct("words")).alias("word")).join(F.broadcast(notices.select(F.explode("words").alias("word")).distinct()), "word")
+    words = telling_words({r.word: r["count"] for r in seen.groupBy("word").count().collect()})
 
     # Windows of a notice stand for notices that are cut, changed or continued.
     size = F.greatest(F.lit(4), F.ceil(F.size("words") * 0.7)).cast("int")
