@@ -14,8 +14,11 @@ from thresher.llm.simhash_dedup import without_near_copies
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in some language; those without a letter go."""
-    found = predict_languages(docs, docs.columns, fit_languages(docs))
+    """Documents in some language; those without a letter go, and no others if no language is known to learn from."""
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = predict_languages(docs, docs.columns, model)
     return found.filter(F.col("lang_pred") != UNKNOWN).select("doc.*")
 
 

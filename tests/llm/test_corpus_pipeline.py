@@ -28,3 +28,9 @@ def test_odd_rows(spark, sf_dir):
         for _, stage in corpus_pipeline.STAGES:
             table = stage(spark, table, sf_dir)
         assert [r.doc_id for r in table.collect()] == ids
+
+
+def test_languages_unknown(spark):
+    rows = [(1, "only words here", None), (2, "noch ein Text", None), (3, "12 !?", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.with_language(spark, docs, "").collect()) == [1, 2]
