@@ -42,3 +42,15 @@ def test_design_matrix_widths(spark, sf_dir):
     dm = CJ.design_matrix(spark, sf_dir)
     widths = {len(r["features"]) for r in dm.collect()}
     assert len(widths) == 1
+
+
+def test_persons_are_completed_from_training_persons(spark, sf_dir):
+    before = {r["line_id"]: r for r in CJ._persons(spark, sf_dir).collect()}
+    after = CJ.impute_pmm_categorical(spark, sf_dir, sweeps=1).collect()
+    assert len(after) == len(before)
+    seen = {f: {r[f] for r in before.values() if not r["is_test"]} for f in ("workclass", "occupation", "country", "age")}
+    for r in after:
+        old = before[r["line_id"]]
+        assert set(r["filled"]) == {c for c in old.asDict() if old[c] is None}
+        assert all(r[c] == old[c] for c in old.asDict() if old[c] is not None)
+        assert all(r[c] in seen[c] and r[c] is not None for c in r["filled"] if c in seen)

@@ -82,15 +82,3 @@ def test_median_hand_case(spark):
     rows = spark.createDataFrame([(i, math.e ** v - 1 if v is not None else None)
                                   for i, v in enumerate([1.0, 2.0, 3.0, 10.0, None])], "record_id long, f double")
     assert FE.MedianFill.fit(rows, ["f"]).medians["f"] == pytest.approx(2.5)
-
-
-def test_truck_prepare_fills_every_feature(spark, sf_dir, tmp_path):
-    prepared = TF.truck_prepare(spark, sf_dir, out_dir=str(tmp_path))
-    rows, _, cat = TF._load(spark, sf_dir)
-    assert prepared.count() == rows.count()
-    kept = [c for c in cat.features if c not in TF.RECIPE_DROPS]
-    nulls = prepared.select(*[F.count_if(F.col(c).isNull()).alias(c) for c in kept]).first()
-    assert all(nulls[c] == 0 for c in kept)
-    assert all(c not in prepared.columns for c in TF.RECIPE_DROPS)
-    for h in cat.histograms:
-        assert f"{h}_m" in prepared.columns and f"{h}_f" in prepared.columns

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from thresher.operators import association as A
 from thresher.operators import profile as P
 from thresher.operators.features import log1p_value
-from thresher.session import folder_key, shared_dir
+from thresher.session import run_dir
 from thresher.sources.trucks import load_trucks
 
 
@@ -85,7 +85,7 @@ def export_correlation_matrix(spark: SparkSession, data_dir: str, out_dir: str |
     flagged = {r["feature"] for r in P.low_information_columns(train, cat.counters).collect()}
     kept = [c for c in cat.counters if c not in flagged]
     square = A.correlation_square(spark, A.pairwise_correlation(spark, train, kept))
-    out = out_dir or shared_dir(spark, "export_correlation_matrix", folder_key(data_dir))
+    out = out_dir or run_dir(spark, "export_correlation_matrix")
     square.coalesce(1).write.mode("overwrite").option("header", True).csv(out)
     return spark.read.option("header", True).option("inferSchema", True).csv(out)
 

@@ -21,7 +21,7 @@ from thresher.operators import metrics as M
 from thresher.operators import sampling as S
 from thresher.operators.model_inputs import LogMedianInputs, positive_probability, standardized
 from thresher.operators.tree_nodes import leaf_paths, tree_nodes, with_leaf_values
-from thresher.session import folder_key, shared_dir
+from thresher.session import run_dir
 from thresher.sources.trucks import load_catalog, read_trucks, truck_rows
 
 SEED = 42
@@ -93,7 +93,7 @@ def truck_cost_study(spark: SparkSession, data_dir: str, out_dir: str | None = N
     model = logistic(fit)
     t = cost_threshold(scores_of(model, train))
     test_scores = scores_of(model, test)
-    out = out_dir or shared_dir(spark, "truck_cost_study", folder_key(data_dir))
+    out = out_dir or run_dir(spark, "truck_cost_study")
     test_scores.write.mode("overwrite").parquet(f"{out}/test_scores")
     return test_cost(spark.read.parquet(f"{out}/test_scores"), t)
 
@@ -182,7 +182,7 @@ def neural_net_model(spark: SparkSession, data_dir: str, hidden: int = 1, out_di
     mlp = MultilayerPerceptronClassifier(featuresCol="scaled", labelCol="label",
                                          layers=[len(inputs.kept), hidden, 2], maxIter=300, seed=SEED)
     scores = scores_of(mlp.fit(fit_s), test_s)
-    out = out_dir or shared_dir(spark, "neural_net_model", folder_key(data_dir))
+    out = out_dir or run_dir(spark, "neural_net_model")
     scores.write.mode("overwrite").parquet(f"{out}/test_scores")
     scored = spark.read.parquet(f"{out}/test_scores")
     scored.agg((F.sum(F.pow(F.col("score") - F.col("label"), 2)) / 2).alias("half_sse")) \

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -36,17 +37,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, created locally if unset."""
+    """The shared checkpoint folder of the session; a local session without one gets a new scratch folder."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="thresher-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get(CHECKPOINT_CONF, None)
+        if not configured and (not sc.master.startswith("local") or sc.master.startswith("local-cluster")):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="thresher-ckpt-"))
+    return sc.getCheckpointDir()
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
@@ -59,6 +57,11 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), "thresher", *parts])
 
 
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of a job, so that results of earlier runs stay readable."""
+    return shared_dir(spark, job, uuid.uuid4().hex)
+
+
 def folder_key(data_dir: str) -> str:
     """A folder name for results made from the tables in ``data_dir``."""
     return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
