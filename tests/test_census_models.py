@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from thresher.operators import sampling as S
 from thresher.plans import census_models as CM
 from thresher.sources.census import CATEGORICAL_FIELDS, NUMERIC_FIELDS
 
@@ -96,3 +97,36 @@ def test_leaf_rules_select_the_rows_of_their_leaf(spark, sf_dir):
     for r in numeric[:3]:
         rule = " AND ".join(f"coalesce({c.split(' ', 1)[0]}, -1) {c.split(' ', 1)[1]}" for c in r["rule"].split(" and "))
         assert train.filter(rule).count() == r["rows"]
+
+
+def test_pruned_tree(spark, sf_dir, tmp_path):
+    rows = CM.pruned_tree(spark, sf_dir, out_dir=str(tmp_path / "run")).collect()
+    said = {r["leaf"]: r["prediction"] for r in rows}
+    assert len(said) <= 5 and all(said[r["leaf"]] == r["prediction"] for r in rows)
+    assert len(rows) == CM._persons(spark, sf_dir).filter("is_test").count()
+    sizes = spark.read.parquet(str(tmp_path / "run/errors_by_size"))
+    assert sizes.select("fold").distinct().count() == 5 and sizes.filter("size = 1").count() == 5
+
+
+def test_shuffling_keeps_all_values_of_a_field(spark):
+    rows = spark.createDataFrame([(i, i % 7, str(i)) for i in range(300)], "line_id long, a int, b string")
+    got = S.shuffled(rows, ["a", "b"], "line_id").collect()
+    a, b = ({r["line_id"]: r["value"] for r in got if r["field"] == f} for f in "ab")
+    assert sorted(a.values()) == sorted(str(i % 7) for i in range(300)) and sorted(b.values()) == sorted(map(str, range(300)))
+    assert sum(int(v) == i for i, v in b.items()) < 10
+
+
+def test_permutation_importance(spark, sf_dir):
+    rows = CM.permutation_importance(spark, sf_dir, trees=20).collect()
+    assert [r["rank"] for r in sorted(rows, key=lambda r: (-r["drop"], r["field"]))] == list(range(1, 15))
+    assert max(r["drop"] for r in rows) > 0.01
+
+
+def test_pooled_estimates(spark, sf_dir, tmp_path):
+    rows = CM.pooled_imputation_study(spark, sf_dir, copies=2, sweeps=1, out_dir=str(tmp_path / "run")).collect()
+    terms = {r["term"]: r for r in rows}
+    assert {"(intercept)", "age", "hpw"} <= set(terms)
+    for r in rows:
+        assert r["between_var"] >= 0 and math.isclose(r["total_var"], r["within_var"] + 1.5 * r["between_var"], rel_tol=1e-9)
+    done = spark.read.parquet(str(tmp_path / "run/completed"))
+    assert done.dropna().count() == done.count() == 2 * CM._persons(spark, sf_dir).filter("NOT is_test").count()

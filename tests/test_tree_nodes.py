@@ -8,7 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from thresher.operators.tree_nodes import tree_nodes
+from thresher.operators.tree_nodes import tree_nodes, pruned
 from thresher.plans import truck_models as TM
 
 
@@ -60,3 +60,21 @@ def test_split_usage(noisy):
         for f in used:
             count[f] += 1
     assert usage == pytest.approx({f: 100 * count[i] / len(rows) for i, f in enumerate("abc")})
+
+
+def test_pruning_equals_brute_force(spark):
+    """Weakest-link subtrees have the fewest errors of all subtrees of their size, on a made-up tree."""
+    #        0
+    #    1       4        rows of class 0 and 1 in every node
+    #  2   3   5   6
+    counts = {0: (60, 40), 1: (50, 10), 2: (48, 2), 3: (2, 8), 4: (10, 30), 5: (9, 12), 6: (1, 18)}
+    children = {0: (1, 4), 1: (2, 3), 4: (5, 6)}
+    rows = [(n, [float(c) for c in v], *children.get(n, (-1, -1))) for n, v in counts.items()]
+    steps = pruned(spark.createDataFrame(rows, "node int, counts array<double>, left int, right int"))
+    wrong = lambda ends: sum(min(counts[n]) for n in ends)
+    every = {4: [{2, 3, 5, 6}], 3: [{1, 5, 6}, {2, 3, 4}], 2: [{1, 4}], 1: [{0}]}
+    for step in steps:
+        ends = {n for n, _ in step}
+        assert wrong(ends) == min(map(wrong, every[len(ends)]))
+        assert all(said == (counts[n][1] > counts[n][0]) for n, said in step)
+    assert [len({*s}) for s in steps] == [3, 2, 1] or [len({*s}) for s in steps] == [4, 3, 2, 1]

@@ -92,3 +92,15 @@ def assign_folds(df: DataFrame, k: int = 5, repeats: int = 3, seed: str = "1", l
     drawn = reps.withColumn("_u", uniform(F.concat(F.lit(f"folds:{seed}:"), F.col("rep").cast("string")), key))
     ranked = draw_rank(drawn, ["rep", label], "_u", key, n * repeats)
     return ranked.withColumn("fold", ((F.col("rank") - 1) % k + 1).cast("int")).drop("_u", "rank")
+
+
+def shuffled(df: DataFrame, fields: Sequence[str], key: str, seed: str = "1") -> DataFrame:
+    """(key, field, value): the values of each field, as text, dealt anew to the rows.
+
+    The rows of a field are ranked by two independent draws; the value at a place of one ranking goes to
+    the row at the same place of the other.
+    """
+    total = df.count() * len(fields)
+    long = df.select(key, *[F.col(c).cast("string").alias(c) for c in fields]).unpivot([key], list(fields), "field", "value")
+    ranks = [draw_rank(long.withColumn("_u", uniform(F.concat(F.lit(f"shuffle-{way}:{seed}:"), "field"), key)), ["field"], "_u", key, total) for way in ("to", "from")]
+    return ranks[0].select(key, "field", "rank").join(ranks[1].select("field", "rank", "value"), ["field", "rank"]).drop("rank")

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from thresher.operators import metrics as M
 from thresher.operators.ranges import numbered
@@ -82,3 +83,38 @@ SELECT outcome, histogram, CAST(k.bin AS INTEGER) AS bin, count(*) AS trucks, su
        avg(coalesce(n, 0) / total) AS mean_share
 FROM t CROSS JOIN range(1, 11) AS k(bin) LEFT JOIN n USING (truck_id, histogram, bin) GROUP BY ALL
 """
+
+
+def silent_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles whose last reading is longer ago than any pause between two of their readings before."""
+    readings = spark.read.parquet(os.path.join(data_dir, "sensor_readings.parquet")).select("reading_id", "truck_id", "read_at").dropDuplicates(["reading_id"])
+    return silences(readings)
+
+
+def silences(readings: DataFrame) -> DataFrame:
+    """Per truck: readings, last_read_at, silence and longest_gap in seconds, and whether it is silent.
+
+    Pauses are taken within each hour of a truck first, then between its hours, so no task sorts all
+    readings of a busy truck.
+    """
+    at = F.unix_micros("read_at")
+    hour = [F.col("truck_id"), F.floor(at / 3_600_000_000).alias("hour")]
+    timed = readings.select(*hour, at.alias("at"))
+    gaps = timed.withColumn("gap", F.col("at") - F.lag("at").over(Window.partitionBy("truck_id", "hour").orderBy("at")))
+    hours = gaps.groupBy("truck_id", "hour").agg(F.count("*").alias("n"), F.min("at").alias("first"), F.max("at").alias("last"), F.max("gap").alias("gap"))
+    pause = F.col("first") - F.lag("last").over(Window.partitionBy("truck_id").orderBy("hour"))
+    trucks = hours.withColumn("pause", pause).groupBy("truck_id").agg(
+        F.sum("n").alias("readings"), F.max("last").alias("last"), (F.greatest(F.max("gap"), F.max("pause")) / 1e6).alias("longest_gap"))
+    end = hours.agg(F.max("last").alias("end"))
+    silence = (F.col("end") - F.col("last")) / 1e6
+    return trucks.join(F.broadcast(end)).select("truck_id", "readings", F.timestamp_micros("last").alias("last_read_at"), silence.alias("silence"),
+                                               "longest_gap", (silence > F.col("longest_gap")).alias("silent"))
+
+
+SILENT_VEHICLES_SQL = """
+WITH r AS (SELECT DISTINCT reading_id, truck_id, read_at, epoch_us(read_at) AS us FROM sensor_readings),
+g AS (SELECT *, us - lag(us) OVER (PARTITION BY truck_id ORDER BY us) AS gap FROM r)
+SELECT truck_id, count(*) AS readings, CAST(max(read_at) AS TIMESTAMP) AS last_read_at, ((SELECT max(us) FROM r) - max(us)) / 1e6 AS silence,
+       max(gap) / 1e6 AS longest_gap, ((SELECT max(us) FROM r) - max(us)) > max(gap) AS silent
+FROM g GROUP BY truck_id
+"""
