@@ -28,9 +28,9 @@ from thresher.llm.shared import read_table, stored
 from thresher.llm.text_bytes import joined, mixed, prefix_sums, runs, span_hash
 
 #: Bits that tell proposed phrases, at most, and bits for each phrase; tasks hold two tables of up to 32 MiB.
-CELLS, CELLS_EACH = 1 << 28, 64
+CELLS, CELLS_EACH = 1 << 28, 16
 #: Text that is worked on at once.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 #: Share of the texts in the sample, and how far the bound on counts is lowered there.
 SAMPLE, LOWERED = 1 / 8, 0.8
 #: Parts of a language that are ranked before its best phrases meet.
