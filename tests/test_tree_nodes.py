@@ -6,9 +6,8 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
-from thresher.operators.tree_nodes import tree_nodes, pruned
+from thresher.operators.tree_nodes import pruned, tree_nodes
 from thresher.plans import truck_models as TM
 
 
