@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +70,13 @@ def test_notice_of_common_words(spark):
     docs = spark.createDataFrame([(i, f"{common[i % 4]} {i}") for i in range(400)] + [(400, "Released under the MIT License.")], "doc_id long, text string")
     found = s.find_licences(docs, ["doc_id"], s.fit_licences(docs)).filter("size(licences) > 0").select("doc.doc_id", "licences.family").collect()
     assert [tuple(r) for r in found] == [(400, ["mit"])]
+
+
+def test_notice_in_a_long_log(spark, model):
+    """A made-up log of 100,000 lines; time grows with its lines, not with their square."""
+    text = "\n".join([*(f"{i} the job was started under load" for i in range(100_000)), "Released under the MIT License."])
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    start = time.monotonic()
+    found = s.find_licences(docs, ["doc_id"], model).select("licences.family", "licences.paragraph").collect()
+    assert [tuple(r) for r in found] == [(["mit"], [100_000])]
+    assert time.monotonic() - start < 60

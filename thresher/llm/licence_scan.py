@@ -96,7 +96,7 @@ def _passages(lines: Column, worth: Callable[[Column], Column]) -> Column:
         return F.aggregate(F.slice(lines, i + 2, LONGEST), F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines")), step, lambda s: s.lines)
 
     def passage(x: Column, i: Column, more: Column) -> Column:
-        wrapped = F.concat(_last(x.words), F.flatten(F.slice(lines.words, i + 2, F.greatest(more - 1, F.lit(0)))), F.slice(lines[i + more].words, 1, LONGEST))
+        wrapped = F.concat(_last(x.words), F.flatten(F.slice(lines, i + 2, F.greatest(more - 1, F.lit(0)))["words"]), F.slice(lines[i + more].words, 1, LONGEST))
         return F.struct(x["at"].alias("first"), lines[i + more]["at"].alias("last"), F.when(more == 0, x.words).otherwise(wrapped).alias("words"))
 
     return F.flatten(F.transform(lines, lambda x, i: F.filter(
