@@ -22,7 +22,7 @@ def definition():
 def odd_texts():
     rng = random.Random(6)
     parts = ["word", " the", "  ", "\n", "\n\n ", "don't", "'s", " 123", "4", "é", "日本語", " ", "　", "!?", "<|endoftext|>", "<|endof", "\t", "x" * 30, "🙂", "\r\n", "ß "]
-    return ["".join(rng.choices(parts, k=rng.randint(0, 120))) for _ in range(800)] + ["", " ", "a" * 3000, "ab " * 900, "日" * 700 + " a b", "\n" * 500 + "x y"]
+    return ["".join(rng.choices(parts, k=rng.randint(0, 120))) for _ in range(800)] + ["", " ", "a" * 3000, "ab " * 900, "日" * 700 + " a b", "日本語。、" * 90, "ひら　かな。 x，'s漢字！" * 60, "\n" * 500 + "x y"]
 
 
 def test_same_counts_as_library(definition):
@@ -34,6 +34,26 @@ def test_same_counts_as_library(definition):
         assert [t.count_tokens(encoding, x, chunk, overlap) for x in texts] == want
 
 
+def test_long_texts_without_ascii_are_encoded_in_chunks(definition):
+    """Made-up Chinese texts, one with line ends and one with nothing but punctuation between its words."""
+    encoding, rng = t.byte_level_encoding(definition), random.Random(3)
+    line = lambda: "".join(rng.choices("的一是不了人我在有他这中大来上国", k=40))
+    for end in ("。\n", "。", "，"):
+        text = end.join(line() for _ in range(3000))
+
+        class Counted:
+            bytes = 0
+            decode_tokens_bytes = staticmethod(encoding.decode_tokens_bytes)
+
+            def encode(self, part, **kwargs):
+                self.bytes += len(part.encode())
+                return encoding.encode(part, **kwargs)
+
+        counted = Counted()
+        assert t.count_tokens(counted, text) == len(encoding.encode(text))
+        assert counted.bytes < 1.1 * len(text.encode())
+
+
 def test_odd_rows(spark, definition):
     docs = spark.createDataFrame([(1, None, 5), (1, "", 5), (None, "two words", 5), (2, "é", 5), (2, "é", 5)], "doc_id long, text string, n_tokens int")
     got = t.token_counts(docs, ["doc_id", "n_tokens"], definition).collect()

@@ -1,9 +1,8 @@
 """Exact token counts of whole texts, huge ones encoded in overlapping chunks.
 
 Neighbouring chunks are encoded apart and spliced in their overlap, at a place that is a token
-boundary in both and that no context can move: a pre-token takes white space only before its other
-characters, so one always ends where white space follows a visible character. If an overlap holds no
-such place, it is widened until it does or reaches the end of the text.
+boundary in both and that no context can move (see ``always_parted``). If an overlap holds no such
+place, it is widened until it does or reaches the end of the text.
 """
 
 from __future__ import annotations
@@ -30,6 +29,12 @@ TOKEN_LIMIT = 512
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Punctuation of Chinese and Japanese texts, which may go on for long without white space.
+WIDE_MARKS = tuple("。、，！？：；")
+#: Bytes with which the characters begin that may follow a splice.
+FIRST_BYTES = sorted({c.encode()[0] for c in (" ", "\n", *WIDE_MARKS)})
+
+
 @lru_cache(maxsize=4)
 def byte_level_encoding(definition: str) -> tiktoken.Encoding:
     """An encoder for the JSON definition of a byte-level BPE whose ids follow its merge order.
@@ -45,6 +50,16 @@ def byte_level_encoding(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens=special)
 
 
+def always_parted(behind: str, ahead: str) -> bool:
+    """Whether a pre-token ends between two characters, whatever stands around them.
+
+    Pre-tokens take white space only before their other characters, and letters only at their end.
+    """
+    if ahead in (" ", "\n"):
+        return not behind.isspace()
+    return ahead in WIDE_MARKS and "\u3041" <= behind <= "\u9fa5" and behind.isalpha()
+
+
 def count_tokens(encoding: tiktoken.Encoding, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> int:
     """The number of tokens of the whole text."""
     encode = lambda part: encoding.encode(part, allowed_special="all", disallowed_special=())
@@ -63,6 +78,10 @@ def count_tokens(encoding: tiktoken.Encoding, text: str, chunk: int = CHUNK, ove
         sizes = [len(t) for t in encoding.decode_tokens_bytes(encode(whole[start:end].decode()))]
         return start + np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
+    def safe(at: int) -> bool:
+        behind, ahead = (whole[a:b].decode("utf-8", "ignore") for a, b in ((max(0, at - 4), at), (at, at + 4)))
+        return always_parted(behind[-1], ahead[0])
+
     total, begin, start = 0, 0, 0  # tokens before ``begin`` are counted
     left = bounds(0, fitting(chunk + overlap))
     while left[-1] < len(raw):
@@ -71,18 +90,17 @@ def count_tokens(encoding: tiktoken.Encoding, text: str, chunk: int = CHUNK, ove
         while True:
             common = np.intersect1d(left, right)
             common = common[(common > max(start, begin)) & (common < left[-1])]
-            ahead, behind = raw[common], raw[common - 1]
-            common = common[((ahead == 32) | (ahead == 10)) & (behind > 32) & (behind < 127)]
-            if len(common) or left[-1] == len(raw):
+            splice = next((at for at in common[np.isin(raw[common], FIRST_BYTES)].tolist() if safe(at)), None)
+            if splice is not None or left[-1] == len(raw):
                 break
             wide *= 8
             left = bounds(begin, fitting(start + wide))
             if right[-1] < left[-1]:
                 right = bounds(start, left[-1])
-        if not len(common):  # the widened chunk holds the rest of the text
+        if splice is None:  # the widened chunk holds the rest of the text
             break
-        total += int(((left >= begin) & (left < common[0])).sum())
-        begin, left = int(common[0]), right[right >= common[0]]
+        total += int(((left >= begin) & (left < splice)).sum())
+        begin, left = splice, right[right >= splice]
         start = max(start, int(left[-1]) - chunk - overlap)
     return total + int((left >= begin).sum()) - 1
 
