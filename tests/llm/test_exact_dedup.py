@@ -36,9 +36,9 @@ def test_slices_nulls_and_repeated_rows(spark):
         got = d.duplicate_groups(docs, slice_rows).collect()
         assert len(got) == len(rows)
         assert sorted(((r.keep_id, r.group_size) for r in got if r.kept), key=repr) == want
-    kept = d.without_copies(docs)
-    assert kept.columns == docs.columns
-    assert sorted((r.doc_id for r in kept.collect()), key=repr) == sorted((k for k, _ in want), key=repr)
+        kept = d.without_copies(docs, slice_rows)
+        assert kept.columns == docs.columns
+        assert sorted((r.doc_id for r in kept.collect()), key=repr) == sorted((k for k, _ in want), key=repr)
 
 
 def test_empty_table(spark):

@@ -88,7 +88,10 @@ def maybe_repeated(spark: SparkSession, hashes: DataFrame, rows: int):
 
 
 def _split(rows: DataFrame, slice_rows: int) -> tuple[DataFrame, DataFrame, int]:
-    """Rows of a stored table with hash column ``h``: (certainly unique, possibly repeated, number of rows)."""
+    """Rows with hash column ``h``: (certainly unique, possibly repeated, number of rows).
+
+    ``rows`` are read more than once, and written again only if they need several filters.
+    """
     spark, total = rows.sparkSession, rows.count()
     slices = max(1, -(-total // slice_rows))
     if slices > 1:
@@ -127,20 +130,18 @@ def duplicate_groups(docs: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame
                                       (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256")))
 
 
-def without_copies(docs: DataFrame) -> DataFrame:
+def without_copies(docs: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """The rows of ``docs`` that ``duplicate_groups`` keeps, with all their columns.
 
     Unique texts never move; of possible repeats, each task sends on one row for each distinct text.
     """
     digest = F.sha2(normal_text(F.col("text")), 256)
-    hashes = stored(docs.select(F.xxhash64(digest).alias("h")))
-    test = maybe_repeated(docs.sparkSession, hashes, hashes.count())
-    marked = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), digest.alias("_digest"))
-    marked = marked.withColumn("_again", test(F.xxhash64("_digest")))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), digest.alias("_digest"))
+    unique, again, _ = _split(rows.withColumn("h", F.xxhash64("_digest")), slice_rows)
     best = F.struct(F.char_length(F.coalesce("_row.text", F.lit(""))), F.col("_row.doc_id").isNotNull(),
                     -F.col("_row.doc_id"))
-    again = marked.filter("_again").groupBy("_digest").agg(F.max_by("_row", best).alias("_row"))
-    return marked.filter(~F.col("_again")).select("_row.*").unionByName(again.select("_row.*"))
+    last = again.groupBy("_digest").agg(F.max_by("_row", best).alias("_row"))
+    return unique.select("_row.*").unionByName(last.select("_row.*"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
