@@ -11,6 +11,7 @@ import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
 from thresher.llm import piece_encoding as p
+from thresher.llm.shared import read_table
 
 
 @pytest.fixture(scope="module")
@@ -64,10 +65,26 @@ def test_same_as_library(model):
         assert all(b"".join(pieces.text[i] for i in x) == b" " + text.encode() for x in paths)
 
 
+def test_ids_are_those_of_the_model(model):
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    cases = ["", " ", "a ", "  a", "a  b   c ", "", "▁x ▁", "▁ ▁", "<s> </s>", "\x00\n", "日本語" * 300, " " * 40 + "x", *texts()]
+    assert p.model_ids(pa.array([None, *cases]), p.Pieces(model)).to_pylist() == [[], *library.encode(cases)]
+    assert p.model_ids(pa.array([], pa.string()), p.Pieces(model)).to_pylist() == []
+
+
+def test_ids_of_documents(spark, sf_dir, model):
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    rows = p.encode(read_table(spark, sf_dir, "documents"), ["text"], model).select("doc.text", "ids").collect()
+    assert len(rows) > 200
+    assert [r.ids for r in rows] == library.encode([r.text or "" for r in rows])
+
+
 def test_round_trip_of_odd_rows(spark, model):
     odd = [None, "", " ", "  a ", "▁x ▁", "a" * 20000, "日本語" * 3000, "<s> </s>", "\x00\n", *texts()[:60]]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(odd)] + [(2, " ", 1)], "doc_id long, text string, ids int")
     found = p.encode(docs, ["doc_id", "ids"], model)
-    got = sorted((r.doc.doc_id, r.text) for r in p.decode(found, model).collect())
-    assert got == sorted([(i, t or "") for i, t in enumerate(odd)] + [(2, " ")])
+    want = sorted([(i, t or "") for i, t in enumerate(odd)] + [(2, " ")])
+    assert sorted((r.doc.doc_id, r.text) for r in p.decode(found, model, "likeliest").collect()) == want
+    # The model itself writes a space as ▁ and can't tell the two apart.
+    assert sorted((r.doc.doc_id, r.text) for r in p.decode(found, model).collect()) == [(i, t.replace("▁", " ")) for i, t in want]
     assert p.encode(docs.limit(0), [], model).count() == 0

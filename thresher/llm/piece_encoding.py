@@ -1,5 +1,8 @@
 """SentencePiece encoding with the n best segmentations, and decoding.
 
+A text's ids are those that the model itself gives, so they fit whatever was trained with it. Beside
+them stand the n most probable segmentations, for training on more than one way to split a text.
+
 Pieces hold a space only at their start, so a text's lattice falls into stretches that begin at
 spaces, and equal stretches have equal lattices. A forward Viterbi pass runs over the lattices of all
 distinct stretches of a batch at once, and finds the best and the second best score of each. The n best segmentations of a whole text can differ
@@ -15,7 +18,9 @@ from functools import cached_property
 from itertools import count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +49,7 @@ class Pieces:
     def __init__(self, model: bytes):
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(processor.get_piece_size())
+        self.processor, self.space_id = processor, processor.piece_to_id("▁")
         self.text = [processor.id_to_piece(i).replace("▁", " ").encode() for i in ids]
         score = np.array([processor.get_score(i) for i in ids])
         self.byte_ids = np.zeros(256, np.int64)
@@ -196,8 +202,31 @@ class Lattice:
         return np.where(self.ids[edge] < 0, pieces.byte_ids[data[self.source[self.start[edge]] + byte]], self.ids[edge]), many
 
 
+def model_ids(texts: pa.Array, pieces: Pieces) -> pa.ListArray:
+    """The ids that the model's own encoding gives each text.
+
+    No piece holds a space after another character, so nothing is merged across such a place, and
+    each distinct stretch between them is encoded once. The model reads the mark ▁ as a space.
+    """
+    data, offsets = joined(pc.replace_substring(texts, "▁", " "), before=" ", after="")
+    space = data == 32
+    first = space.copy()
+    first[1:] &= ~space[:-1]
+    first[offsets[:-1]] = np.diff(offsets) > 1  # empty texts have no pieces
+    begin = np.flatnonzero(first)
+    ends = np.concatenate([begin[1:], [len(data)]])[: len(begin)]
+    inner = np.searchsorted(offsets, begin, side="right")
+    ends = np.minimum(ends, offsets[inner])
+    _, example, kind = np.unique(span_hash(prefix_sums(data), begin, ends), return_index=True, return_inverse=True)
+    # The model puts a space before what it encodes, and gives nothing for an empty string.
+    found = pieces.processor.encode([data[a + 1 : b].tobytes().decode() for a, b in zip(begin[example], ends[example])], num_threads=1)
+    found = pa.array([x or [pieces.space_id] for x in found], pa.list_(pa.int32())).take(pa.array(kind))
+    at = found.offsets.to_numpy()[np.searchsorted(begin, offsets)]
+    return pa.ListArray.from_arrays(pa.array(at, pa.int32()), found.values)
+
+
 def encode_texts(texts: pa.Array, pieces: Pieces, best: int = BEST) -> list[list]:
-    """For each text: piece ids, scores of the best segmentations, and the other ones as edits of the first."""
+    """For each text: ids of the best segmentation, scores of the best ones, and the other ones as edits of the first."""
     data, offsets = joined(texts, before=" ", after="")
     begin = np.flatnonzero(data == 32)
     size = np.diff(begin, append=len(data))
@@ -240,15 +269,15 @@ def encode_texts(texts: pa.Array, pieces: Pieces, best: int = BEST) -> list[list
 def encode(docs: DataFrame, keep: list[str], model: bytes, best: int = BEST) -> DataFrame:
     """Segment every row of ``docs(text)``, beside the columns in ``keep`` as a struct ``doc``.
 
-    ``model`` is the content of a SentencePiece model file. ``ids`` is the best segmentation,
-    ``scores`` the log-probabilities of the best ones, and ``others`` gives the second and later ones
-    as edits of ``ids``: from ``at``, ``drop`` ids give way to new ones. A text with fewer
-    segmentations lists those that it has; equally good ones come in any order. Null and empty texts
-    have no ids.
+    ``model`` is the content of a SentencePiece model file, and ``ids`` is what it makes of the text.
+    ``likeliest`` is the most probable segmentation, ``scores`` the log-probabilities of the best ones,
+    and ``others`` gives the second and later ones as edits of ``likeliest``: from ``at``, ``drop`` ids
+    give way to new ones. A text with fewer segmentations lists those that it has; equally good ones
+    come in any order. Null and empty texts have no ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return beside_texts(docs, keep, f"ids array<int>, scores array<double>, others {EDITS}",
-                        lambda texts, _: encode_texts(texts, _pieces(shared.value), best), slice_bytes=SLICE_BYTES)
+    return beside_texts(docs, keep, f"ids array<int>, likeliest array<int>, scores array<double>, others {EDITS}",
+                        lambda texts, _: [model_ids(texts, _pieces(shared.value)), *encode_texts(texts, _pieces(shared.value), best)], slice_bytes=SLICE_BYTES)
 
 
 _loaded: dict[bytes, Pieces] = {}
@@ -260,16 +289,19 @@ def _pieces(model: bytes) -> Pieces:
     return _loaded[model]
 
 
-def decode(encoded: DataFrame, model: bytes) -> DataFrame:
-    """Add ``text``, what the piece ids in column ``ids`` say; null ids give null."""
+def decode(encoded: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
+    """Add ``text``, what the piece ids in column ``ids`` say; null ids give null.
+
+    The mark ▁ comes back as a space from the model's own ids, and as itself from ``likeliest``.
+    """
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("string")
-    def said(ids):
+    def said(ids: pd.Series) -> pd.Series:
         text = _pieces(shared.value).text
         return ids.map(lambda x: None if x is None else b"".join(map(text.__getitem__, x.tolist()))[1:].decode("utf-8", "replace"))
 
-    return encoded.withColumn("text", said("ids"))
+    return encoded.withColumn("text", said(ids))
 
 
 def read_model(tokenizer_dir: str | None = None) -> bytes:
@@ -279,8 +311,8 @@ def read_model(tokenizer_dir: str | None = None) -> bytes:
 
 
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Piece ids and the best segmentations of every document, and the digest of the text decoded from them."""
+    """Piece ids and the most probable segmentations of every document, and the digest of the text decoded from them."""
     model = read_model(tokenizer_dir)
     found = decode(encode(read_table(spark, data_dir, "documents"), ["doc_id"], model), model)
-    return found.select("doc.doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "scores", "others",
+    return found.select("doc.doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "likeliest", "scores", "others",
                         F.sha2("text", 256).alias("decoded_sha256"))
