@@ -30,6 +30,14 @@ def test_odd_rows(spark, sf_dir):
         assert [r.doc_id for r in table.collect()] == ids
 
 
+def test_missing_languages_are_predicted(spark):
+    rows = [(i, f"der die und {i}" if i % 2 else f"the and of {i}", None if i < 4 else "de" if i % 2 else "en", 1) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, lang_pred int")
+    found = corpus_pipeline.with_language(spark, docs, "")
+    assert found.columns == docs.columns
+    assert {r.doc_id: r.lang for r in found.collect()} == {i: "de" if i % 2 else "en" for i in range(60)}
+
+
 def test_languages_unknown(spark):
     rows = [(1, "only words here", None), (2, "noch ein Text", None), (3, "12 !?", None), (4, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")

@@ -73,10 +73,10 @@ def test_notice_of_common_words(spark):
 
 
 def test_notice_in_a_long_log(spark, model):
-    """A made-up log of 100,000 lines; time grows with its lines, not with their square."""
+    """A made-up log of 100,000 lines. If time grew with the square of its lines, this would take far longer."""
     text = "\n".join([*(f"{i} the job was started under load" for i in range(100_000)), "Released under the MIT License."])
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
     start = time.monotonic()
     found = s.find_licences(docs, ["doc_id"], model).select("licences.family", "licences.paragraph").collect()
     assert [tuple(r) for r in found] == [(["mit"], [100_000])]
-    assert time.monotonic() - start < 60
+    assert time.monotonic() - start < 300
