@@ -14,12 +14,16 @@ from thresher.llm.simhash_dedup import without_near_copies
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in some language; those without a letter go, and no others if no language is known to learn from."""
+    """Documents in some language; those without a letter go, and no others if no language is known to learn from.
+
+    Documents whose language isn't known get the one that the model predicts.
+    """
     model = fit_languages(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = predict_languages(docs, docs.columns, model)
-    return found.filter(F.col("lang_pred") != UNKNOWN).select("doc.*")
+    found = found.filter(F.col("lang_pred") != UNKNOWN)
+    return found.select(*[F.coalesce("doc.lang", "lang_pred").alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +43,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece ids in place of the text; the other columns stay in ``doc``."""
+    """Piece ids and the most probable segmentations in place of the text; the other columns stay in ``doc``."""
     found = encode(docs, [c for c in docs.columns if c != "text"], read_model())
-    return found.select("doc.doc_id", "doc", "ids", F.size("ids").alias("n_pieces"))
+    return found.select("doc.doc_id", "doc", "ids", F.size("ids").alias("n_pieces"), "likeliest", "scores", "others")
 
 
 STAGES = [
