@@ -15,7 +15,7 @@ from __future__ import annotations
 import heapq
 import os
 from functools import cached_property
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -30,6 +30,8 @@ from thresher.llm.text_bytes import beside_texts, joined, prefix_sums, span_hash
 
 #: Bytes of text whose lattices are held at once; one longer text is taken alone.
 SLICE_BYTES = 1 << 20
+#: Bytes of stretches whose ids a task remembers from one slice to the next.
+KNOWN_BYTES = 1 << 20
 #: Segmentations that are returned for each text.
 BEST = 3
 EDITS = "array<array<struct<at:int,drop:int,ids:array<int>>>>"
@@ -50,6 +52,7 @@ class Pieces:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(processor.get_piece_size())
         self.processor, self.space_id = processor, processor.piece_to_id("▁")
+        self.encoded: dict[bytes, list[int]] = {}  # what the processor gave for stretches seen lately
         self.text = [processor.id_to_piece(i).replace("▁", " ").encode() for i in ids]
         score = np.array([processor.get_score(i) for i in ids])
         self.byte_ids = np.zeros(256, np.int64)
@@ -219,8 +222,17 @@ def model_ids(texts: pa.Array, pieces: Pieces) -> pa.ListArray:
     ends = np.minimum(ends, offsets[inner])
     _, example, kind = np.unique(span_hash(prefix_sums(data), begin, ends), return_index=True, return_inverse=True)
     # The model puts a space before what it encodes, and gives nothing for an empty string.
-    found = pieces.processor.encode([data[a + 1 : b].tobytes().decode() for a, b in zip(begin[example], ends[example])], num_threads=1)
-    found = pa.array([x or [pieces.space_id] for x in found], pa.list_(pa.int32())).take(pa.array(kind))
+    whole = data.tobytes()
+    strings = [whole[a:b] for a, b in zip((begin[example] + 1).tolist(), ends[example].tolist())]
+    if sum(map(len, pieces.encoded)) > KNOWN_BYTES:
+        pieces.encoded.clear()
+    pieces.encoded[b""] = [pieces.space_id]
+    new = [x for x in strings if x not in pieces.encoded]
+    pieces.encoded.update(zip(new, pieces.processor.encode(new, num_threads=1)))
+    own = [pieces.encoded[x] for x in strings]
+    sizes = np.concatenate([[0], np.cumsum(np.fromiter(map(len, own), np.int64, len(own)))])
+    values = np.fromiter(chain.from_iterable(own), np.int32, sizes[-1])
+    found = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(values)).take(pa.array(kind))
     at = found.offsets.to_numpy()[np.searchsorted(begin, offsets)]
     return pa.ListArray.from_arrays(pa.array(at, pa.int32()), found.values)
 
