@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from thresher.operators import model_lists as L
 from thresher.operators import sampling as S
-from thresher.operators.neighbours import neighbour_scores
+from thresher.operators.neighbours import _nearest, neighbour_scores
 from thresher.plans import truck_ensembles as T
 
 
@@ -37,6 +40,18 @@ def test_neighbours(spark, part_rows, least):
     assert hits >= least * 450
 
 
+def test_neighbour_search_holds_few_distances():
+    rng = np.random.default_rng(2)
+    known, asked = rng.normal(size=(4000, 5)), rng.normal(size=(10000, 5))
+    batches = [pa.RecordBatch.from_pydict({"record_id": np.arange(len(x)), "label": np.zeros(len(x), np.int32), "x": [*x], "cell": np.zeros(len(x), np.int32),
+                                           "part": np.zeros(len(x), np.int32), "query": np.full(len(x), query)}) for x, query in ((known, False), (asked, True))]
+    tracemalloc.start()
+    found = sum(len(b) for b in _nearest(3)(iter(batches)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 30000 and peak < 150e6
+
+
 def test_out_of_fold_models_never_saw_a_row(spark, tmp_path):
     """A learner that reports whether it saw the row."""
     rows = vectors(spark, np.zeros((60, 2)), np.arange(60) % 2)
