@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same, duck_for
 from thresher.operators import features as FE
 from thresher.plans import truck_features as TF
+from thresher.plans.truck_models import load_split
 
 CASES = [
     (TF.missing_flags, TF.MISSING_FLAGS_SQL),
@@ -82,3 +84,21 @@ def test_median_hand_case(spark):
     rows = spark.createDataFrame([(i, math.e ** v - 1 if v is not None else None)
                                   for i, v in enumerate([1.0, 2.0, 3.0, 10.0, None])], "record_id long, f double")
     assert FE.MedianFill.fit(rows, ["f"]).medians["f"] == pytest.approx(2.5)
+
+
+def test_medians_count_only_values_near_the_middle(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    values = {"even": rng.normal(size=6000), "odd": rng.exponential(size=5001), "zeros": np.r_[np.zeros(3000), rng.uniform(size=2000)], "two": np.array([1.0, 4.0])}
+    long = spark.createDataFrame([(f, float(v)) for f, vs in values.items() for v in vs] + [("even", None)], "feature string, value double")
+    counted = []
+    whole = FE.exact_quantiles
+    monkeypatch.setattr(FE, "exact_quantiles", lambda counts, probs: counted.append(counts.count()) or whole(counts, probs))
+    got = {r["feature"]: r["median"] for r in FE.exact_medians(long).collect()}
+    assert got == pytest.approx({f: np.median(v) for f, v in values.items()})
+    assert counted[0] < 500
+
+
+def test_snapshots_are_made_distinct_once(spark, sf_dir):
+    train, test, _ = load_split(spark, sf_dir)
+    assert train.count() > test.count() > 0
+    assert "Aggregate" not in train._jdf.queryExecution().optimizedPlan().toString()
