@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same, duck_for
 from thresher.operators import features as FE
 from thresher.plans import truck_features as TF
+from thresher.operators.medians import log_medians
 from thresher.plans.truck_models import load_split
 
 CASES = [
@@ -102,3 +103,16 @@ def test_snapshots_are_made_distinct_once(spark, sf_dir):
     train, test, _ = load_split(spark, sf_dir)
     assert train.count() > test.count() > 0
     assert "Aggregate" not in train._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_log_medians_equal_numpy(spark):
+    """Ties, gaps, an even count between far values, values below -1, and constant or empty columns."""
+    rng = np.random.default_rng(8)
+    x = np.column_stack([rng.lognormal(5, 3, 1001).round(), np.r_[np.zeros(500), np.nan, np.full(500, 1e6)], np.where(rng.random(1001) < 0.3, np.nan, rng.normal(size=1001)),
+                         np.full(1001, 7.0), np.full(1001, np.nan)])
+    rows = spark.createDataFrame([[None if np.isnan(v) and i % 2 else float(v) for v in r] for i, r in enumerate(x)], "a double, b double, c double, d double, e double")
+    got = {r["feature"]: (r["median"], r["varies"]) for r in log_medians(rows.repartition(3), [*"abcde"]).collect()}
+    want = {c: (np.median(np.log1p(v[v >= -1])), len(np.unique(v[v >= -1])) > 1) for c, v in zip("abcd", x.T)}
+    assert got.keys() == want.keys()
+    for c, (median, varies) in want.items():
+        assert got[c] == (pytest.approx(median), varies)
