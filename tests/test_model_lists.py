@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from thresher.operators import model_lists as L
 from thresher.operators import sampling as S
+from thresher.operators.model_inputs import by_core
 from thresher.operators.neighbours import _nearest, neighbour_scores
 from thresher.plans import truck_ensembles as T
 
@@ -87,3 +88,11 @@ def test_comparison_counts_every_test_truck(spark, sf_dir):
     assert len(rows) == 18 and len({r["tn"] + r["fn"] + r["fp"] + r["tp"] for r in rows}) == 1
     assert all(r["cost"] == 10 * r["fp"] + 500 * r["fn"] for r in rows) and min(r["rank"] for r in rows) == 1
     assert all(r["threshold"] == 0.5 for r in rows if r["resample"] != "original")
+
+
+def test_forests_grow_in_as_many_tasks_as_cores(spark):
+    """However many parts a table has, and none of its rows is lost."""
+    rows = vectors(spark, np.zeros((300, 2)), np.arange(300) % 2).repartition(50)
+    dealt = by_core(rows)
+    assert dealt.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(r.record_id for r in dealt.collect()) == [*range(300)]
