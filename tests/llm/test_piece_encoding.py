@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -88,3 +89,17 @@ def test_round_trip_of_odd_rows(spark, model):
     # The model itself writes a space as ▁ and can't tell the two apart.
     assert sorted((r.doc.doc_id, r.text) for r in p.decode(found, model).collect()) == [(i, t.replace("▁", " ")) for i, t in want]
     assert p.encode(docs.limit(0), [], model).count() == 0
+
+
+def test_a_slice_of_text_takes_little_memory():
+    """One slice of made-up words, nearly all of them different."""
+    rng = np.random.default_rng(6)
+    letters = rng.choice(np.frombuffer(b"etaoinshrdlu", np.uint8), (p.SLICE_BYTES // 8, 8))
+    letters[:, 0] = 32
+    texts, pieces = pa.array([letters.tobytes().decode()]), p.Pieces(p.read_model())
+    assert pieces.by_size
+    tracemalloc.start()
+    p.encode_texts(texts, pieces)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 * p.SLICE_BYTES

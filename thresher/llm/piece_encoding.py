@@ -114,17 +114,18 @@ class Lattice:
         begin, size = begin[order], size[order]
         steps = np.arange(int(size[0]) + 1 if len(size) else 1)
         at_step = len(size) - np.searchsorted(size[::-1], steps)
-        base = np.concatenate([[0], np.cumsum(at_step)])
+        number = np.int32 if len(data) < 1 << 30 else np.int64  # of places, which are as many as bytes and ends of stretches
+        base = np.concatenate([[0], np.cumsum(at_step)]).astype(number)
         offset = np.repeat(steps, at_step).astype(np.int32)
-        row = (np.arange(base[-1]) - np.repeat(base[:-1], at_step)).astype(np.int32)
+        row = np.arange(base[-1], dtype=number) - np.repeat(base[:-1], at_step)
         self.last = base[size] + np.arange(len(size))
-        self.source = (begin[row] + offset).astype(np.int32 if len(data) < 1 << 31 else np.int64)
-        left = size[row] - offset
+        self.source = begin.astype(number)[row] + offset
+        left = size.astype(number)[row] - offset
 
         lead = data[np.minimum(self.source, len(data) - 1)]
         width = WIDTH[lead]
         single = (left == 0) | (lead & 0xC0 == 0x80)  # no character begins here, or a piece holds it alone
-        edges, place, h = [], np.arange(len(row)), np.zeros(len(row), np.uint64)
+        edges, place, h = [], np.arange(len(row), dtype=number), np.zeros(len(row), np.uint64)
         for n, (table, keys, ids) in enumerate(pieces.by_size, 1):
             inside = left[place] >= n
             place = place[inside]
@@ -138,11 +139,14 @@ class Lattice:
             start = place[same]
             edges.append((start, base[offset[start] + n] + row[start], ids[near[same]]))
             single[start[width[start] == n]] = True
-        rare = np.flatnonzero(~single)
+        rare = np.flatnonzero(~single).astype(number)
         edges.append((rare, base[offset[rare] + width[rare]] + row[rare], np.full(len(rare), -1, np.int32)))
+        del place, h, left, lead, width, single
         start, end, ids = (np.concatenate(x) for x in zip(*edges))
-        order = np.argsort(end, kind="stable")
+        del edges
+        order = np.argsort(end, kind="stable").astype(np.int32 if len(end) < 1 << 31 else np.int64)
         self.start, self.end, self.ids = start[order], end[order], ids[order]
+        del start, end, ids, order
         self.score = np.where(self.ids < 0, pieces.unknown_score, pieces.score[self.ids])
 
         self.forward, second = np.zeros(len(row)), np.full(len(row), -np.inf)
