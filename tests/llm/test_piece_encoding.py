@@ -91,6 +91,30 @@ def test_round_trip_of_odd_rows(spark, model):
     assert p.encode(docs.limit(0), [], model).count() == 0
 
 
+def test_decoding(spark, model):
+    """Also of ids that end inside a character, of null ids, and of parts of an array."""
+    pieces = p.Pieces(model)
+    half = [pieces.space_id, int(pieces.byte_ids["é".encode()[0]])]
+    rows = spark.createDataFrame([(1, half), (2, []), (3, None)], "n int, ids array<int>")
+    assert {r.n: r.text for r in p.decode(rows, model).collect()} == {1: "\ufffd", 2: "", 3: None}
+    cases = texts() * 2
+    assert p.said(p.model_ids(pa.array(cases), pieces)[3:], pieces).to_pylist() == cases[3:]
+
+
+def test_decoding_holds_little_memory(model):
+    """A batch of made-up words, of which few are alike, beside the arrays that go in and out."""
+    rng = np.random.default_rng(8)
+    letters = rng.choice(np.frombuffer(b"etaoinshrdlu", np.uint8), (250_000, 8))
+    letters[:, 0] = 32
+    pieces, whole = p.Pieces(model), letters.tobytes().decode()
+    ids = pa.concat_arrays([p.model_ids(pa.array([whole[a : a + 2000] for a in range(b, b + 400_000, 2000)]), pieces) for b in range(0, 2_000_000, 400_000)])
+    tracemalloc.start()
+    texts = p.said(ids, pieces)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4e6 and "".join(texts.to_pylist()) == whole
+
+
 def test_a_slice_of_text_takes_little_memory():
     """One slice of made-up words, nearly all of them different."""
     rng = np.random.default_rng(6)

@@ -18,7 +18,6 @@ from functools import cached_property
 from itertools import chain, count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -32,6 +31,8 @@ from thresher.llm.text_bytes import beside_texts, joined, prefix_sums, span_hash
 SLICE_BYTES = 1 << 20
 #: Bytes of stretches whose ids a task remembers from one slice to the next.
 KNOWN_BYTES = 1 << 20
+#: Lists of ids that are decoded at once.
+DECODED_ROWS = 500
 #: Segmentations that are returned for each text.
 BEST = 3
 EDITS = "array<array<struct<at:int,drop:int,ids:array<int>>>>"
@@ -151,7 +152,7 @@ class Lattice:
 
         self.forward, second = np.zeros(len(row)), np.full(len(row), -np.inf)
         chosen = np.zeros(len(row), np.int64)  # the last edge of the best path to each place
-        self.into = np.searchsorted(self.end, np.arange(len(row) + 1))  # where the edges to each place begin
+        self.into = np.concatenate([[0], np.cumsum(np.bincount(self.end, minlength=len(row)))])  # where the edges to each place begin
         cuts = self.into[base]
         for a, b in zip(cuts[1:-1], cuts[2:]):
             come, to = self.start[a:b], self.end[a:b]
@@ -253,10 +254,12 @@ def encode_texts(texts: pa.Array, pieces: Pieces, best: int = BEST) -> list[list
     lattice = Lattice(data, begin[example], size[example], pieces)
 
     edges = np.flatnonzero(lattice.on_path)
-    edges = edges[np.argsort(lattice.source[lattice.start[edges]])]  # stretch by stretch
+    origin = lattice.source[lattice.start[edges]]
+    edges = edges[np.argsort(origin)]  # stretch by stretch
     ids, many = lattice.piece_ids(edges, data, pieces)
     done = np.concatenate([[0], np.cumsum(many)])
-    from_, until = (done[np.searchsorted(lattice.source[lattice.start[edges]], begin[example] + n)] for n in (0, size[example]))
+    before = np.concatenate([[0], np.cumsum(np.bincount(origin, minlength=len(data)))])  # edges that begin before a byte
+    from_, until = (done[before[begin[example] + n]] for n in (0, size[example]))
     length = (until - from_)[kind]
     at = np.concatenate([[0], np.cumsum(length)])
     all_ids = ids[np.arange(at[-1]) + np.repeat(from_[kind] - at[:-1], length)].astype(np.int32)
@@ -305,6 +308,18 @@ def _pieces(model: bytes) -> Pieces:
     return _loaded[model]
 
 
+def said(ids: pa.ListArray, pieces: Pieces) -> pa.Array:
+    """The texts of lists of piece ids, a few hundred at a time."""
+    known, out = pa.array(pieces.text, pa.large_binary()), [pa.array([], pa.string())]
+    for part in (ids[a : a + DECODED_ROWS] for a in range(0, len(ids), DECODED_ROWS)):
+        at = part.offsets.to_numpy()
+        found = known.take(part.values[at[0] : at[-1]])
+        ends, data = np.frombuffer(found.buffers()[1], np.int64)[at - at[0]].tolist(), found.buffers()[2]
+        texts = [data[a + 1 : b].to_pybytes().decode("utf-8", "replace") if a < b else "" for a, b in zip(ends, ends[1:])]
+        out.append(pa.array(texts, pa.string(), mask=part.is_null().to_numpy(zero_copy_only=False)))
+    return pa.concat_arrays(out)
+
+
 def decode(encoded: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
     """Add ``text``, what the piece ids in column ``ids`` say; null ids give null.
 
@@ -312,12 +327,11 @@ def decode(encoded: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
     """
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("string")
-    def said(ids: pd.Series) -> pd.Series:
-        text = _pieces(shared.value).text
-        return ids.map(lambda x: None if x is None else b"".join(map(text.__getitem__, x.tolist()))[1:].decode("utf-8", "replace"))
+    @F.arrow_udf("string")
+    def text(ids: pa.Array) -> pa.Array:
+        return said(ids, _pieces(shared.value))
 
-    return encoded.withColumn("text", said(ids))
+    return encoded.withColumn("text", text(ids))
 
 
 def read_model(tokenizer_dir: str | None = None) -> bytes:
