@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from thresher.operators import pca as PC
@@ -39,3 +42,20 @@ def test_discriminant_scores_are_probabilities(spark, sf_dir):
     for job in (TP.lda_model, TP.qda_model):
         vals = [r["score"] for r in job(spark, sf_dir).collect()]
         assert all(0.0 <= v <= 1.0 for v in vals)
+
+
+def test_discriminant_scores_of_many_inputs():
+    """Right by the formula, and fast: distances come from matrix products, not from a loop over all pairs of inputs."""
+    rng = np.random.default_rng(6)
+    x, means = rng.normal(size=(10_000, 170)), rng.normal(size=(2, 170)) / 10
+    inverse = np.cov(x, rowvar=False)
+    rows = pd.DataFrame({"record_id": np.arange(10_000), "label": 0, "x": [*x]})
+    score = PC._gaussian_scorer({0: (0.7, means[0], inverse, 1.0), 1: (0.3, means[1], inverse, 2.0)}, "x")
+    took = []
+    for _ in range(3):
+        start = time.thread_time()
+        found = next(score(iter([rows])))["score"]
+        took.append(time.thread_time() - start)
+    logs = [np.log(p) - d / 2 - [(r - m) @ inverse @ (r - m) / 2 for r in x[:50]] for p, m, d in ((0.7, means[0], 1.0), (0.3, means[1], 2.0))]
+    np.testing.assert_allclose(found[:50], 1 / (1 + np.exp(logs[0] - logs[1])))
+    assert min(took) < 0.8
