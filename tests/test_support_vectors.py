@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from thresher.operators import support_vectors as SV
 
@@ -33,3 +34,19 @@ def test_kernels():
         assert np.abs(near[:120] @ near[:120].T - kernel(x[:120], x[:120])).max() < 1e-4
         assert np.abs(near @ near.T - kernel(x, x)).mean() < 0.01
     assert np.isclose(SV.radial(0.5)(x[:1], x[1:2])[0, 0], np.exp(-0.5 * ((x[0] - x[1]) ** 2).sum()))
+
+
+def test_sums_of_one_pass():
+    """Gradients and curvatures of several models against their formulas, without the rows of a left-out fold."""
+    rng = np.random.default_rng(4)
+    x, y, fold = rng.normal(size=(300, 3)), rng.normal(size=300), rng.integers(1, 3, 300).astype(np.int32)
+    models = [SV.SupportModel(1.0, f, rng.normal(size=4)) for f in (0, 1, 2)]
+    batch = pa.RecordBatch.from_pydict({"x": [*x], "y": y, "fold": fold})
+    found = np.stack(next(SV._sums(models, SV.as_given, 0.1)(iter([batch]))).column("sums").to_numpy(zero_copy_only=False)).reshape(3, 4, 6)
+    terms = np.column_stack([np.ones(300), x])
+    for model, sums in zip(models, found):
+        left = y - terms @ model.weights
+        far = np.where(fold == model.fold, 0, np.maximum(np.abs(left) - 0.1, 0))
+        np.testing.assert_allclose(sums[:, :4], terms.T @ (terms * ((far > 0) / np.maximum(far, SV.SOFT))[:, None]))
+        np.testing.assert_allclose(sums[:, 4], (np.sign(left) * (far > 0)) @ terms)
+        np.testing.assert_allclose(sums[0, 5], far.sum())

@@ -60,6 +60,8 @@ def _terms(batch: pa.RecordBatch, inputs: Inputs) -> np.ndarray:
 
 
 def _sums(models: Sequence[SupportModel], inputs: Inputs, margin: float):
+    weights = np.array([model.weights for model in models])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
@@ -68,14 +70,14 @@ def _sums(models: Sequence[SupportModel], inputs: Inputs, margin: float):
             terms, y, fold = _terms(batch, inputs), batch.column("y").to_numpy(), batch.column("fold").to_numpy()
             d = terms.shape[1]
             total = np.zeros((len(models), d, d + 2)) if total is None else total
-            for m, model in enumerate(models):
-                left = y - terms @ model.weights
+            for m, (model, left) in enumerate(zip(models, y - weights @ terms.T)):
                 beyond = np.abs(left) - margin
-                use = (beyond > 0) & ((fold != model.fold) | (model.fold == 0))
+                use = np.flatnonzero((beyond > 0) & ((fold != model.fold) | (model.fold == 0)))
                 part, far = terms[use], beyond[use]
-                total[m, :, :d] += part.T @ (part / np.maximum(far, SOFT)[:, None])
                 total[m, :, d] += np.sign(left[use]) @ part
                 total[m, 0, d + 1] += far.sum()
+                part /= np.sqrt(np.maximum(far, SOFT))[:, None]
+                total[m, :, :d] += part.T @ part  # a matrix times itself takes half the work
         if total is not None:
             rows = total.reshape(-1, total.shape[2])
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(rows), dtype=np.int32)), pa.array([*rows])], ["i", "sums"])
