@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thresher.operators.forests import Forest
 from thresher.session import shared_dir
 
 
@@ -18,6 +19,8 @@ def tree_nodes(spark: SparkSession, model) -> DataFrame:
     leaves have no children (-1). ``split_values`` holds the threshold, or the categories that go left;
     ``counts`` the rows of each class.
     """
+    if isinstance(model, Forest):
+        return model.nodes(spark)
     path = shared_dir(spark, "models", uuid.uuid4().hex)
     model.save(path)
     saved = spark.read.parquet(f"{path}/data")
