@@ -50,3 +50,17 @@ def test_sums_of_one_pass():
         np.testing.assert_allclose(sums[:, :4], terms.T @ (terms * ((far > 0) / np.maximum(far, SV.SOFT))[:, None]))
         np.testing.assert_allclose(sums[:, 4], (np.sign(left) * (far > 0)) @ terms)
         np.testing.assert_allclose(sums[0, 5], far.sum())
+
+
+def test_inputs_are_computed_once(spark):
+    """A fit of several passes asks for the inputs of each row once."""
+    rng = np.random.default_rng(8)
+    asked = spark.sparkContext.accumulator(0)
+
+    def inputs(x):
+        asked.add(len(x))
+        return x * 2
+
+    rows = spark.createDataFrame([(v.tolist(), float(v[0] > 0), 1) for v in rng.normal(size=(200, 3))], "x array<double>, y double, fold int")
+    SV.fit_support(rows, [(1.0, 0)], inputs)
+    assert 200 <= asked.value <= 201

@@ -1,7 +1,7 @@
 """Support vector regression: errors count only beyond a margin, and then in proportion to their size.
 
-Each step is one pass over the rows, in which tasks add up gradients and curvatures for several models
-at once. Only these sums, whose size depends on the number of inputs, reach the driver. A kernel becomes
+The terms of all rows are computed once and kept. Each step is one pass over them, in which tasks add up
+gradients and curvatures for several models at once. Only these sums, whose size depends on the number of inputs, reach the driver. A kernel becomes
 plain inputs first: similarities to landmark rows.
 """
 
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -55,10 +56,29 @@ class SupportModel:
 
 
 def _terms(batch: pa.RecordBatch, inputs: Inputs) -> np.ndarray:
+    """A one and the inputs of each row, computed from ``x`` or stored there as bytes."""
+    if pa.types.is_binary(batch.column("x").type):
+        x, n = batch.column("x"), len(batch)
+        width = len(x[0].as_py()) // 8
+        return np.frombuffer(x.buffers()[2], count=(x.offset + n) * width).reshape(-1, width)[x.offset:]
     x = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
     return np.column_stack([np.ones(len(x)), inputs(x)])
 
 
+def _stored_terms(inputs: Inputs):
+    """The terms of each row as bytes, which reach the tasks of every pass without a conversion."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                terms = np.ascontiguousarray(_terms(batch, inputs), dtype=float)
+                ends = np.arange(len(terms) + 1, dtype=np.int32) * np.int32(terms.shape[1] * terms.itemsize)
+                stored = pa.Array.from_buffers(pa.binary(), len(terms), [None, pa.py_buffer(ends), pa.py_buffer(terms)])
+                yield pa.RecordBatch.from_arrays([stored, batch.column("y"), batch.column("fold")], ["x", "y", "fold"])
+
+    return run
+
+
 def _sums(models: Sequence[SupportModel], inputs: Inputs, margin: float):
     weights = np.array([model.weights for model in models])
 
@@ -93,9 +113,10 @@ def fit_support(rows: DataFrame, costs: Sequence[tuple[float, int]], inputs: Inp
     width = len(inputs(np.zeros((1, len(rows.first()["x"]))))[0]) + 1
     models = [SupportModel(c, f, np.zeros(width)) for c, f in costs]
     best, trusted, active = [np.inf] * len(models), [m.weights for m in models], [*range(len(models))]
+    stored = rows.select("x", "y", "fold").mapInArrow(_stored_terms(inputs), "x binary, y double, fold int").persist(StorageLevel.MEMORY_AND_DISK)
     for _ in range(steps):
         sums = np.zeros((len(active) * width, width + 2))
-        parts = rows.mapInArrow(_sums([models[m] for m in active], inputs, margin), "i int, sums array<double>")
+        parts = stored.mapInArrow(_sums([models[m] for m in active], inputs, margin), "i int, sums array<double>")
         for r in parts.groupBy("i").agg(Summarizer.sum(array_to_vector("sums")).alias("s")).collect():
             sums[r["i"]] = r["s"].toArray()
         for m, s in zip([*active], sums.reshape(len(active), width, width + 2)):
@@ -115,6 +136,7 @@ def fit_support(rows: DataFrame, costs: Sequence[tuple[float, int]], inputs: Inp
             model.weights = model.weights + np.linalg.solve(s[:, :width] + np.diag(held + 1e-9), slope)
         if not active:
             break
+    stored.unpersist()
     return [SupportModel(m.cost, m.fold, w) for m, w in zip(models, trusted)]
 
 
